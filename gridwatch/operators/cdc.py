@@ -46,6 +46,9 @@ def previous_image(changes: DataFrame, key: str, order: str, cols: list[str],
     """
     rows = changes.select(key, order, *cols, F.lit(True).alias("_change"))
     if seed is not None:
+        # Only stored rows of changed keys matter: the window then sorts the
+        # changes, not the whole stored table.
+        seed = seed.join(changes.select(key).distinct(), key, "left_semi")
         rows = rows.unionByName(
             seed.select(key, F.lit(None).cast("bigint").alias(order), *cols,
                         F.lit(False).alias("_change")))
