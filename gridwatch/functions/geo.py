@@ -16,11 +16,12 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     """Great-circle distance in metres between two points given in degrees.
 
     ``2R * atan2(sqrt(h), sqrt(1 - h))`` with
-    ``h = sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)``.
+    ``h = sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)``; the degree
+    differences are taken before converting to radians.
     """
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
-    dlat = p2 - p1
-    dlon = F.radians(_col(lon2)) - F.radians(_col(lon1))
+    dlat = F.radians(_col(lat2) - _col(lat1))
+    dlon = F.radians(_col(lon2) - _col(lon1))
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2.0 * radius_m) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
 

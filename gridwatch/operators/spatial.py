@@ -48,13 +48,19 @@ def _cell(value: Column, cell: float) -> Column:
     return F.floor(value / F.lit(cell)).cast("bigint")
 
 
-def _explode_cells(df: DataFrame, bounds: dict[str, Column], cell: float) -> DataFrame:
-    lo_lon = F.greatest(bounds["min_longitude"], F.lit(-180.0))
-    hi_lon = F.least(bounds["max_longitude"], F.lit(180.0))
+def _explode_cells(df: DataFrame, bounds: dict[str, Column], cell: float, wrap: bool = False) -> DataFrame:
+    lo, hi = bounds["min_longitude"], bounds["max_longitude"]
+    lon_cells = F.sequence(_cell(F.greatest(lo, F.lit(-180.0)), cell), _cell(F.least(hi, F.lit(180.0)), cell))
+    if wrap:
+        # A disc crossing the antimeridian also covers cells on the other side.
+        west = F.when(lo < F.lit(-180.0), F.sequence(_cell(lo + F.lit(360.0), cell), _cell(F.lit(180.0), cell)))
+        east = F.when(hi > F.lit(180.0), F.sequence(_cell(F.lit(-180.0), cell), _cell(hi - F.lit(360.0), cell)))
+        empty = F.array().cast("array<bigint>")
+        lon_cells = F.array_distinct(F.concat(lon_cells, F.coalesce(west, empty), F.coalesce(east, empty)))
     return (df
             .withColumn("_cell_lat", F.explode(F.sequence(
                 _cell(bounds["min_latitude"], cell), _cell(bounds["max_latitude"], cell))))
-            .withColumn("_cell_lon", F.explode(F.sequence(_cell(lo_lon, cell), _cell(hi_lon, cell)))))
+            .withColumn("_cell_lon", F.explode(lon_cells)))
 
 
 def box_join(centres: DataFrame, points: DataFrame, radius_m: float,
@@ -65,20 +71,22 @@ def box_join(centres: DataFrame, points: DataFrame, radius_m: float,
     ``centres`` needs columns ``c_lat``, ``c_lon``; ``points`` needs ``p_lat``,
     ``p_lon``; other columns are carried through and must not clash.
     ``on`` adds equality keys present in both (e.g. a street key).  With
-    ``disc=True`` the box is the bounding box of the disc of ``radius_m`` and
+    ``disc=True`` the box is the bounding box of the disc of ``radius_m``,
+    wrapped across the antimeridian, only latitude bounds are checked and
     the caller applies the distance test.  Output carries the box bounds as
     ``min_latitude`` .. ``max_longitude``.
     """
     cell = cell_deg or cell_size_deg(radius_m)
     box = (disc_box if disc else search_box)(F.col("c_lat"), F.col("c_lon"), radius_m)
     c = centres.select("*", *[v.alias(k) for k, v in box.items()])
-    c = _explode_cells(c, {k: F.col(k) for k in box}, cell)
+    c = _explode_cells(c, {k: F.col(k) for k in box}, cell, wrap=disc)
     p = points.withColumn("_cell_lat", _cell(F.col("p_lat"), cell)) \
               .withColumn("_cell_lon", _cell(F.col("p_lon"), cell))
     keys = ["_cell_lat", "_cell_lon"] + list(on or [])
     joined = c.join(p, keys, "inner")
-    inside = (F.col("p_lat").between(F.col("min_latitude"), F.col("max_latitude"))
-              & F.col("p_lon").between(F.col("min_longitude"), F.col("max_longitude")))
+    inside = F.col("p_lat").between(F.col("min_latitude"), F.col("max_latitude"))
+    if not disc:
+        inside = inside & F.col("p_lon").between(F.col("min_longitude"), F.col("max_longitude"))
     return joined.filter(inside).drop("_cell_lat", "_cell_lon")
 
 

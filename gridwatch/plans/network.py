@@ -98,13 +98,15 @@ def hops_to_fault_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _max_pair_m(pdf: pd.DataFrame) -> pd.DataFrame:
-    lat = np.radians(pdf["latitude"].to_numpy(dtype=float))
-    lon = np.radians(pdf["longitude"].to_numpy(dtype=float))
+    lat = pdf["latitude"].to_numpy(dtype=float)
+    lon = pdf["longitude"].to_numpy(dtype=float)
+    cos_lat = np.cos(np.radians(lat))
     best = 0.0
     # Row blocks keep memory linear in the group size.
     for start in range(0, len(lat), 512):
-        la, lo = lat[start:start + 512, None], lon[start:start + 512, None]
-        h = np.sin((lat[None, :] - la) / 2) ** 2 + np.cos(la) * np.cos(lat[None, :]) * np.sin((lon[None, :] - lo) / 2) ** 2
+        la, lo, cl = lat[start:start + 512, None], lon[start:start + 512, None], cos_lat[start:start + 512, None]
+        h = (np.sin(np.radians(lat[None, :] - la) / 2) ** 2
+             + cl * cos_lat[None, :] * np.sin(np.radians(lon[None, :] - lo) / 2) ** 2)
         d = 2 * EARTH_RADIUS_M * np.arctan2(np.sqrt(h), np.sqrt(1 - h))
         best = max(best, float(d.max()))
     return pd.DataFrame({"error_key": [pdf["error_key"].iloc[0]], "min_asset_id": [pdf["min_asset_id"].iloc[0]],
