@@ -3,7 +3,7 @@
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al. ("Connected Components in MapReduce and Beyond", SoCC 2014).
 Every round is a handful of joins and partial aggregates; the edge set is
-checkpointed after each round so the lineage stays short, and the loop ends
+written to the shared checkpoint folder after each round so the lineage stays short, and the loop ends
 when the edges form stars around each component's smallest node.  Nothing is
 collected on the driver except the single convergence flag.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwatch.session import checkpoint_dir
+from gridwatch.session import materialize, work_dir
 
 MAX_ROUNDS = 200
 
@@ -58,11 +58,11 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, src: s
     (keys..., node, component).  Raises if ``max_rounds`` is exceeded.
     """
     keys = list(keys or [])
-    checkpoint_dir(edges.sparkSession)
     e = (edges.select(*keys, F.greatest(src, dst).alias("child"), F.least(src, dst).alias("parent"))
-         .filter(F.col("child") != F.col("parent")).distinct()).checkpoint()
+         .filter(F.col("child") != F.col("parent")).distinct())
+    e = materialize(e, "components")
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e, keys), keys).checkpoint()
+        e = materialize(_small_star(_large_star(e, keys), keys), "components")
         if _is_star_forest(e, keys):
             break
     else:
@@ -78,19 +78,28 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_
     ``sources`` has one column ``node``.  Returns (node, hops,
     nearest_source) for every node reachable from a source: hops is the
     shortest path length, nearest_source the smallest source at that
-    distance.  One join per BFS level; each level is checkpointed.
+    distance.  One join per BFS level.  In an undirected graph the
+    neighbours of a level-L node sit at level L-1, L or L+1, so a new level
+    only has to exclude the two levels before it, never the whole reached
+    set; each level is written once as its own partition of one table.
     """
-    checkpoint_dir(edges.sparkSession)
-    adj = undirected(edges, []).select(F.col("u").alias("node"), F.col("v").alias("next")).checkpoint()
-    frontier = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest_source")) \
-        .distinct().checkpoint()
-    reached = frontier
+    spark = edges.sparkSession
+    adj = materialize(undirected(edges, []).select(F.col("u").alias("node"), F.col("v").alias("next")), "search")
+    out = work_dir(spark, "search-levels")
+
+    def write_level(df: DataFrame, level: int) -> DataFrame:
+        path = f"{out}/hops={level}"
+        df.select("node", "nearest_source").write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    frontier = write_level(sources.select("node", F.col("node").alias("nearest_source")).distinct(), 0)
+    previous = frontier.limit(0)
     for level in range(1, max_rounds + 1):
         step = (frontier.join(adj, "node")
                 .groupBy(F.col("next").alias("node")).agg(F.min("nearest_source").alias("nearest_source")))
-        frontier = (step.join(reached.select("node"), "node", "left_anti")
-                    .select("node", F.lit(level).alias("hops"), "nearest_source")).checkpoint()
+        fresh = (step.join(frontier.select("node"), "node", "left_anti")
+                 .join(previous.select("node"), "node", "left_anti"))
+        previous, frontier = frontier, write_level(fresh, level)
         if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier).checkpoint()
+            return spark.read.parquet(out).select("node", F.col("hops").cast("int"), "nearest_source")
     raise RuntimeError(f"search did not finish in {max_rounds} levels")

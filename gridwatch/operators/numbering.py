@@ -1,11 +1,11 @@
-"""Serial numbers over an ordered DataFrame without a single-task window."""
+"""Serial numbers and running totals over ordered rows without a single-task window."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwatch.session import checkpoint_dir
+from gridwatch.session import materialize
 
 
 def number_in_order(df: DataFrame, order_cols: list[str], id_col: str,
@@ -14,17 +14,16 @@ def number_in_order(df: DataFrame, order_cols: list[str], id_col: str,
 
     The rows are range-partitioned on the order columns, numbered within each
     partition, and shifted by the row counts of the earlier partitions.  The
-    partition assignment is checkpointed so both passes see the same split.
+    partition assignment is written out once so both passes see the same split.
     Order columns must make the order total (ties get an arbitrary order).
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.row_number().over(
                   Window.partitionBy("_part").orderBy(*order_cols))))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "numbering")
     sizes = ranged.groupBy("_part").agg(F.max("_local").alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -35,3 +34,36 @@ def number_in_order(df: DataFrame, order_cols: list[str], id_col: str,
             .withColumn(id_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")
                                  + F.lit(start - 1)).cast("bigint"))
             .drop("_part", "_local", "_before"))
+
+
+def running_total(df: DataFrame, part_cols: list[str], order_cols: list, values: dict[str, str],
+                  block: F.Column, how: str = "sum") -> DataFrame:
+    """For every ``out: value`` pair add ``out``, the running ``sum`` or
+    ``max`` of ``value`` within ``part_cols`` along ``order_cols`` (current
+    row included).
+
+    A window over ``part_cols`` alone would put a hot key, such as one asset
+    that sends a large share of all messages, into one task.  Instead the
+    rows of a key are cut into blocks (``block``, a column that grows with
+    the order, for example the seq divided by a width): each block is summed
+    in its own window, the block totals are carried forward over the much
+    shorter list of blocks, and each row adds the carry of its block.
+    ``max`` ignores nulls; struct values compare field by field.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    df = df.withColumn("_block", block)
+    inside = Window.partitionBy(*part_cols, "_block").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*part_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*part_cols, "_block").agg(*[agg(v).alias(f"_total_{o}") for o, v in values.items()])
+    carry = totals.select(*part_cols, "_block",
+                          *[agg(f"_total_{o}").over(before).alias(f"_carry_{o}") for o in values])
+    df = df.select("*", *[agg(v).over(inside).alias(f"_in_{o}") for o, v in values.items()])
+    df = df.join(carry, [*part_cols, "_block"])
+    for o in values:
+        if how == "sum":
+            total = F.coalesce(F.col(f"_carry_{o}"), F.lit(0)) + F.col(f"_in_{o}")
+        else:
+            total = F.greatest(F.col(f"_carry_{o}"), F.col(f"_in_{o}"))
+        df = df.withColumn(o, total).drop(f"_in_{o}", f"_carry_{o}")
+    return df.drop("_block")

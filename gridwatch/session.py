@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,3 +52,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/gridwatch/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table below the checkpoint folder
+    and return a DataFrame reading it back.
+
+    This cuts the lineage like ``checkpoint()``, but the plan runs once (a
+    reliable RDD checkpoint runs it a second time to write the files), the
+    files live in the shared folder so a lost executor costs nothing, and
+    later reads prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
