@@ -67,3 +67,23 @@ def running_total(df: DataFrame, part_cols: list[str], order_cols: list, values:
             total = F.greatest(F.col(f"_carry_{o}"), F.col(f"_in_{o}"))
         df = df.withColumn(o, total).drop(f"_in_{o}", f"_carry_{o}")
     return df.drop("_block")
+
+
+def previous_value(df: DataFrame, part_cols: list[str], order_col: str, out: str,
+                   block: F.Column) -> DataFrame:
+    """Add ``out``, the ``order_col`` value of the previous row within
+    ``part_cols`` in ``order_col`` order (null on the first row).
+
+    Like :func:`running_total`, the rows of a key are cut into blocks so a
+    hot key is not one window partition: inside a block it is a lag, and the
+    first row of a block takes the largest value of the earlier blocks.
+    """
+    df = df.withColumn("_block", block)
+    inside = Window.partitionBy(*part_cols, "_block").orderBy(order_col)
+    before = Window.partitionBy(*part_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.groupBy(*part_cols, "_block").agg(F.max(order_col).alias("_last"))
+             .select(*part_cols, "_block", F.max("_last").over(before).alias("_carry")))
+    return (df.withColumn("_lag", F.lag(order_col).over(inside))
+            .join(carry, [*part_cols, "_block"])
+            .withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry")))
+            .drop("_block", "_lag", "_carry"))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwatch.functions.timeutil import ceil_hour, epoch_micros, hours_between
+from gridwatch.operators.numbering import previous_value, running_total
 from gridwatch.operators.streets import attach_street, build_streets
 from gridwatch.plans.common import fault_records, table, upserted_assets, upserted_faults
 from gridwatch.plans.state import label_fault_changes
+from gridwatch.session import materialize
 
 # Period covered by the change feeds, for hourly backlog snapshots.
 FEED_PERIOD_START = "2026-01-01 00:00:00"
@@ -178,13 +180,25 @@ def fault_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fault_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Per asset, runs of faults whose reports are at most ``gap_minutes`` apart."""
+    """Per asset, runs of faults whose reports are at most ``gap_minutes`` apart.
+
+    A fault starts a session when the asset's previous report is more than
+    the gap earlier; each fault belongs to the latest session start at or
+    before it.  Both steps run on day blocks of each asset (see
+    ``previous_value`` and ``running_total``), so an asset that reports a
+    large share of all faults is spread over its days, not one task.
+    """
     f = upserted_faults(spark, data_dir).filter(F.col("asset_id").isNotNull()) \
         .select("asset_id", "first_reported_on", "error_key", epoch_micros(F.col("first_reported_on")).alias("t"))
-    w = Window.partitionBy("asset_id").orderBy("t")
-    gap = F.col("t") - F.lag("t").over(w)
-    starts = f.withColumn("_new", F.coalesce((gap > F.lit(gap_minutes * 60_000_000)).cast("int"), F.lit(1)))
-    sess = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    day = F.expr(f"t div {86_400_000_000}")
+    # Distinct report times give a total order, so faults reported at the
+    # same instant always share a session.
+    times = f.select("asset_id", "t").distinct()
+    times = materialize(previous_value(times, ["asset_id"], "t", "_prev", day), "fault-sessions")
+    is_start = F.col("_prev").isNull() | (F.col("t") - F.col("_prev") > F.lit(gap_minutes * 60_000_000))
+    times = times.withColumn("_start_t", F.when(is_start, F.col("t")))
+    times = running_total(times, ["asset_id"], ["t"], {"_session": "_start_t"}, day, how="max")
+    sess = f.join(times.select("asset_id", "t", "_session"), ["asset_id", "t"])
     return sess.groupBy("asset_id", "_session").agg(
         F.min("first_reported_on").alias("session_start"), F.max("first_reported_on").alias("session_end"),
         F.count(F.lit(1)).alias("n_faults"), F.count_distinct("error_key").alias("n_keys")).drop("_session")
