@@ -10,6 +10,8 @@ keeps its row.  The result equals a full rebuild on the new assets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def affected_targets(after: DataFrame, streets: DataFrame, changed_positions: Da
     # it can have and still reach the point.
     far_lat = F.least(F.abs(F.col("p_lat")) + F.lit(dlat), F.lit(89.999999))
     dlon = F.degrees(F.lit(2.0) * F.asin(F.least(
-        F.lit(1.0), F.lit(__import__("math").sin(radius_m / (2 * C.EARTH_RADIUS_M))) / F.cos(F.radians(far_lat)))))
+        F.lit(1.0), F.lit(math.sin(radius_m / (2 * C.EARTH_RADIUS_M))) / F.cos(F.radians(far_lat)))))
     pts = (changed_positions
            .withColumn("_cell_lat", F.explode(F.sequence(_cell(F.col("p_lat") - F.lit(dlat), cell),
                                                          _cell(F.col("p_lat") + F.lit(dlat), cell))))
