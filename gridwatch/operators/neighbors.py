@@ -9,6 +9,7 @@ from gridwatch import config as C
 from gridwatch.functions.geo import haversine_m, tie_distance
 from gridwatch.operators.spatial import box_join, radius_join
 from gridwatch.operators.streets import street_key
+from gridwatch.session import materialize
 
 NEIGHBOR_COLUMNS = ["street_id", "asset_id", "latitude", "longitude",
                     "first_neighbor_id", "distance_to_first_neighbor",
@@ -77,7 +78,10 @@ def street_neighbors(assets: DataFrame, streets: DataFrame,
                          F.col("longitude").alias("c_lon"))
     points = members.select(F.col("asset_id").alias("cand_id"), "street_key",
                             F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    near = nearest_two(_usable(radius_join(centres, points, probe_m, on=["street_key"]), min_distance_m))
+    # Both the settled rows and the fall-back set derive from the disc search:
+    # write it once instead of planning it twice.
+    near = materialize(nearest_two(_usable(radius_join(centres, points, probe_m, on=["street_key"]), min_distance_m)),
+                       "street-search")
     settled = near.filter(F.col("distance_to_second_neighbor") < F.lit(probe_m - 1e-3))
     rest = centres.join(settled.select("asset_id"), "asset_id", "left_anti")
     far_pairs = (rest.join(points, "street_key")
