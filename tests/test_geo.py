@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gridwatch.functions.geo import haversine_m
 from gridwatch.operators.spatial import box_join, radius_join, search_box
 
-# Four reference distances in metres (leading digits).
+# Four known distances in metres (leading digits).
 DISTANCES = [
     ((40.750307, -73.994819), (40.749641, -73.99527), 83.325362855055),
     ((37.784750, -122.421180), (40.714585, -74.007202), 4133342.6554530),
