@@ -184,20 +184,21 @@ def fault_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
 
     A fault starts a session when the asset's previous report is more than
     the gap earlier; each fault belongs to the latest session start at or
-    before it.  Both steps run on day blocks of each asset (see
+    before it.  Both steps run on hour blocks of each asset (see
     ``previous_value`` and ``running_total``), so an asset that reports a
-    large share of all faults is spread over its days, not one task.
+    large share of all faults is spread over its hours, not one task.
     """
-    f = upserted_faults(spark, data_dir).filter(F.col("asset_id").isNotNull()) \
-        .select("asset_id", "first_reported_on", "error_key", epoch_micros(F.col("first_reported_on")).alias("t"))
-    day = F.expr(f"t div {86_400_000_000}")
+    f = materialize(upserted_faults(spark, data_dir).filter(F.col("asset_id").isNotNull())
+                    .select("asset_id", "first_reported_on", "error_key",
+                            epoch_micros(F.col("first_reported_on")).alias("t")), "fault-sessions")
+    hour = F.expr(f"t div {3_600_000_000}")
     # Distinct report times give a total order, so faults reported at the
     # same instant always share a session.
     times = f.select("asset_id", "t").distinct()
-    times = materialize(previous_value(times, ["asset_id"], "t", "_prev", day), "fault-sessions")
+    times = materialize(previous_value(times, ["asset_id"], "t", "_prev", hour), "fault-sessions")
     is_start = F.col("_prev").isNull() | (F.col("t") - F.col("_prev") > F.lit(gap_minutes * 60_000_000))
     times = times.withColumn("_start_t", F.when(is_start, F.col("t")))
-    times = running_total(times, ["asset_id"], ["t"], {"_session": "_start_t"}, day, how="max")
+    times = running_total(times, ["asset_id"], ["t"], {"_session": "_start_t"}, hour, how="max")
     sess = f.join(times.select("asset_id", "t", "_session"), ["asset_id", "t"])
     return sess.groupBy("asset_id", "_session").agg(
         F.min("first_reported_on").alias("session_start"), F.max("first_reported_on").alias("session_end"),

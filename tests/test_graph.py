@@ -1,7 +1,10 @@
+import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from gridwatch.operators.graph import connected_components, nearest_sources
-from gridwatch.operators.numbering import number_in_order
+from gridwatch.operators.numbering import number_in_order, previous_value, running_total
 
 
 def test_components_of_long_chain_and_cycles(spark):
@@ -50,3 +53,26 @@ def test_number_in_order_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(n,) for n in reversed(names)], "name string")
     got = sorted((r.n, r.name) for r in number_in_order(df, ["name"], "n", start=11).collect())
     assert got == [(11 + i, n) for i, n in enumerate(names)]
+
+
+def test_blocked_running_totals_equal_plain_python(spark):
+    """Running sum and max and the previous value, computed on blocks of
+    three order values, equal a plain loop over each key; one key is hot."""
+    rnd = random.Random(7)
+    rows = [("hot", t, rnd.randint(-3, 5)) for t in rnd.sample(range(500), 300)]
+    rows += [("cold", t, rnd.randint(-3, 5)) for t in (4, 40, 41)] + [("single", 9, 2)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    block = F.expr("t div 3")
+    got = running_total(df, ["k"], ["t"], {"s": "v"}, block)
+    got = running_total(got, ["k"], ["t"], {"m": "v"}, block, how="max")
+    got = previous_value(got, ["k"], "t", "p", block)
+    got = {(r.k, r.t): (r.s, r.m, r.p) for r in got.collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        total, top, prev = 0, None, None
+        for _, t, v in sorted(r for r in rows if r[0] == k):
+            total += v
+            top = v if top is None else max(top, v)
+            expected[(k, t)] = (total, top, prev)
+            prev = t
+    assert got == expected
