@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ NEIGHBOR_COLUMNS = ["street_id", "asset_id", "latitude", "longitude",
                     "first_neighbor_id", "distance_to_first_neighbor",
                     "second_neighbor_id", "distance_to_second_neighbor"]
 
-# The street search first looks this far around each asset and falls back to
-# the whole street only for assets without two candidates that close.
+# The street search first looks this far around each asset and widens the
+# disc by this factor for the assets it has not settled yet.
 STREET_PROBE_RADIUS_M = 250.0
+STREET_PROBE_GROWTH = 4.0
 
 
 def live(assets: DataFrame) -> DataFrame:
@@ -60,35 +63,61 @@ def street_members(assets: DataFrame, streets: DataFrame, min_assets: int) -> Da
                   "street_key"))
 
 
+def _street_reach(members: DataFrame) -> DataFrame:
+    """Per street, the corners of the box holding its live assets."""
+    return members.groupBy("street_key").agg(
+        F.min("latitude").alias("_lat0"), F.max("latitude").alias("_lat1"),
+        F.min("longitude").alias("_lon0"), F.max("longitude").alias("_lon1"))
+
+
 def street_neighbors(assets: DataFrame, streets: DataFrame,
                      targets: DataFrame | None = None,
                      min_assets: int = C.MIN_ASSETS_PER_SEARCH,
                      min_distance_m: float = C.MIN_NEIGHBOR_DISTANCE_M,
-                     probe_m: float = STREET_PROBE_RADIUS_M) -> DataFrame:
+                     probe_m: float = STREET_PROBE_RADIUS_M,
+                     growth: float = STREET_PROBE_GROWTH) -> DataFrame:
     """Two nearest live assets on the same street, at any distance.
 
-    Exact without comparing every pair of a street: a disc search of
-    ``probe_m`` settles every asset whose second neighbour lies well inside
-    the disc; only the rest are compared with their whole street.
+    Exact without comparing every pair of a street.  A disc search of
+    ``probe_m`` settles every asset whose second neighbour lies strictly
+    inside the disc; the others are searched again with a disc ``growth``
+    times wider, and so on.  An asset is also finished once its disc covers
+    the box of its street's assets (away from the antipode the farthest
+    point of a box is one of its corners), whether or not two usable
+    neighbours were found.  On a long, sparse street each search stays
+    local instead of joining the asset with the whole street.
     ``targets`` (asset_id) restricts which assets get rows.
     """
-    members = street_members(assets, streets, min_assets)
+    members = materialize(street_members(assets, streets, min_assets), "street-members")
     tgt = members if targets is None else members.join(targets.select("asset_id"), "asset_id", "left_semi")
-    centres = tgt.select("asset_id", "street_key", F.col("latitude").alias("c_lat"),
-                         F.col("longitude").alias("c_lon"))
+    box = _street_reach(members)
+    corners = [haversine_m("c_lat", "c_lon", lat, lon)
+               for lat in ("_lat0", "_lat1") for lon in ("_lon0", "_lon1")]
+    wide = ((F.col("_lat1") - F.col("_lat0")) > F.lit(90.0)) | ((F.col("_lon1") - F.col("_lon0")) > F.lit(180.0))
+    reach = F.when(wide, F.lit(math.pi * C.EARTH_RADIUS_M)).otherwise(F.greatest(*corners) + F.lit(1.0))
+    rest = materialize(
+        tgt.select("asset_id", "street_key", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+        .join(box, "street_key").select("asset_id", "street_key", "c_lat", "c_lon", reach.alias("reach_m")),
+        "street-search")
     points = members.select(F.col("asset_id").alias("cand_id"), "street_key",
                             F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    # Both the settled rows and the fall-back set derive from the disc search:
-    # write it once instead of planning it twice.
-    near = materialize(nearest_two(_usable(radius_join(centres, points, probe_m, on=["street_key"]), min_distance_m)),
-                       "street-search")
-    settled = near.filter(F.col("distance_to_second_neighbor") < F.lit(probe_m - 1e-3))
-    rest = centres.join(settled.select("asset_id"), "asset_id", "left_anti")
-    far_pairs = (rest.join(points, "street_key")
-                 .withColumn("distance_m", haversine_m("c_lat", "c_lon", "p_lat", "p_lon")))
-    far = nearest_two(_usable(far_pairs, min_distance_m))
-    found = settled.unionByName(far)
-    return (found.join(tgt.select("asset_id", "street_id", "latitude", "longitude"), "asset_id")
+    found = []
+    radius = probe_m
+    while True:
+        pairs = radius_join(rest.drop("reach_m"), points, radius, on=["street_key"])
+        near = nearest_two(_usable(pairs, min_distance_m)).join(rest.select("asset_id", "reach_m"), "asset_id")
+        done = materialize(near.filter((F.col("distance_to_second_neighbor") < F.lit(radius - 1e-3))
+                                       | (F.col("reach_m") <= F.lit(radius))).drop("reach_m"), "street-search")
+        found.append(done)
+        rest = materialize(rest.filter(F.col("reach_m") > F.lit(radius))
+                           .join(done.select("asset_id"), "asset_id", "left_anti"), "street-search")
+        if rest.isEmpty():
+            break
+        radius *= growth
+    rows = found[0]
+    for more in found[1:]:
+        rows = rows.unionByName(more)
+    return (rows.join(tgt.select("asset_id", "street_id", "latitude", "longitude"), "asset_id")
             .select(*NEIGHBOR_COLUMNS))
 
 

@@ -61,3 +61,36 @@ def test_radius_join_equals_brute_force(spark):
     # Pairs within a hair of the radius may differ by rounding between engines.
     edge = {(a[0], b[0]) for a in pts for b in pts if abs(dist(a, b) - 250.0) < 1e-6}
     assert got - edge == brute - edge
+
+
+def test_street_neighbors_on_a_long_sparse_street_equal_brute_force(spark):
+    """Assets 400 m apart, a pair on one pole (under 2 m), and one asset
+    20 km out, all on one street: the widening disc search must give the
+    brute-force answer; a street of two assets gets no rows."""
+    from gridwatch.operators.neighbors import street_neighbors
+    from gridwatch.operators.streets import build_streets
+
+    base_lat, base_lon = 41.38, 2.17
+    step = 400.0 / 111_320.0
+    pts = [(i + 1, base_lat + i * step, base_lon) for i in range(12)]
+    pts += [(100, base_lat + 5 * step + 0.000005, base_lon)]          # 0.6 m from asset 6
+    pts += [(200, base_lat + 20_000 / 111_320.0, base_lon + 0.05)]    # about 20 km out
+    rows = [(i, la, lo, False, "Long Road") for i, la, lo in pts]
+    rows += [(300, base_lat, base_lon + 0.001, False, "Short Lane"), (301, base_lat, base_lon + 0.002, False, "Short Lane")]
+    assets = spark.createDataFrame(rows, "id long, latitude double, longitude double, is_deleted boolean, "
+                                         "street_name string")
+    got = {r.asset_id: (r.first_neighbor_id, r.second_neighbor_id)
+           for r in street_neighbors(assets, build_streets(assets)).collect()}
+
+    def dist(a, b):
+        la1, lo1, la2, lo2 = map(math.radians, (a[1], a[2], b[1], b[2]))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+        return 2 * 6378137.0 * math.atan2(math.sqrt(h), math.sqrt(1 - h))
+
+    expected = {}
+    for a in pts:
+        cands = sorted((round(dist(a, b), 6), b[0]) for b in pts if b[0] != a[0] and dist(a, b) >= 2.0)
+        if len(cands) >= 2:
+            expected[a[0]] = (cands[0][1], cands[1][1])
+    assert got == expected
+    assert 200 in got and 100 in got
