@@ -104,13 +104,18 @@ def street_neighbors(assets: DataFrame, streets: DataFrame,
     found = []
     radius = probe_m
     while True:
+        # One table per round: every asset still searched, with the two
+        # neighbours found so far (if any) and whether it is finished.
         pairs = radius_join(rest.drop("reach_m"), points, radius, on=["street_key"])
-        near = nearest_two(_usable(pairs, min_distance_m)).join(rest.select("asset_id", "reach_m"), "asset_id")
-        done = materialize(near.filter((F.col("distance_to_second_neighbor") < F.lit(radius - 1e-3))
-                                       | (F.col("reach_m") <= F.lit(radius))).drop("reach_m"), "street-search")
-        found.append(done)
-        rest = materialize(rest.filter(F.col("reach_m") > F.lit(radius))
-                           .join(done.select("asset_id"), "asset_id", "left_anti"), "street-search")
+        near = nearest_two(_usable(pairs, min_distance_m))
+        finished = (F.col("reach_m") <= F.lit(radius)) | (
+            F.col("distance_to_second_neighbor") < F.lit(radius - 1e-3))
+        step = materialize(rest.join(near, "asset_id", "left").withColumn("_finished", F.coalesce(finished, F.lit(False))),
+                           "street-search")
+        found.append(step.filter(F.col("_finished") & F.col("second_neighbor_id").isNotNull())
+                     .select("asset_id", "first_neighbor_id", "distance_to_first_neighbor",
+                             "second_neighbor_id", "distance_to_second_neighbor"))
+        rest = step.filter(~F.col("_finished")).select("asset_id", "street_key", "c_lat", "c_lon", "reach_m")
         if rest.isEmpty():
             break
         radius *= growth
