@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch import config as C
-from gridwatch.functions.geo import haversine_m
 from gridwatch.operators import neighbors as N
 from gridwatch.operators.spatial import box_join, radius_join, search_box
 from gridwatch.operators.streets import build_streets, street_key
