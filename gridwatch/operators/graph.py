@@ -3,9 +3,10 @@
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al. ("Connected Components in MapReduce and Beyond", SoCC 2014).
 Every round is a handful of joins and partial aggregates; the edge set is
-written to the shared checkpoint folder after each round so the lineage stays short, and the loop ends
-when the edges form stars around each component's smallest node.  Nothing is
-collected on the driver except the single convergence flag.
+written to the shared checkpoint folder after each round so the lineage
+stays short, and the loop ends when the edges form stars around each
+component's smallest node.  Nothing is collected on the driver except the
+single convergence flag.
 """
 
 from __future__ import annotations
