@@ -53,11 +53,14 @@ def cap_lon_half_width_deg(lat, radius_m: float, earth_radius_m: float = EARTH_R
     """Largest longitude offset of any point within ``radius_m`` of latitude ``lat``.
 
     ``asin(sin(r/R) / cos(lat))``: the exact longitude extent of a spherical cap,
-    so a box with this half-width contains the whole disc of that radius.
+    so a box with this half-width contains the whole disc of that radius.  A disc
+    that holds a pole reaches every longitude.
     """
     import math
-    s = F.lit(math.sin(radius_m / earth_radius_m))
-    return F.degrees(F.asin(_safe_ratio(s, lat)))
+    angle = radius_m / earth_radius_m
+    s = F.lit(math.sin(min(angle, math.pi / 2)))
+    holds_pole = F.abs(_col(lat)) + F.lit(math.degrees(angle)) >= F.lit(90.0)
+    return F.when(holds_pole, F.lit(180.0)).otherwise(F.degrees(F.asin(_safe_ratio(s, lat))))
 
 
 def tie_distance(distance) -> Column:

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _sql(c) -> str:
-    return c if isinstance(c, str) else None
-
-
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
     return F.timestamp_diff("MICROSECOND", start, end)
@@ -29,7 +25,13 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
 
 
+def floor_hour(ts: Column) -> Column:
+    """The whole hour at or before ``ts``, by its own clock."""
+    past = F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+    return ts - past
+
+
 def ceil_hour(ts: Column) -> Column:
     """Smallest whole hour at or after ``ts``."""
-    floor = F.date_trunc("hour", ts).cast("timestamp_ntz")
+    floor = floor_hour(ts)
     return F.when(floor == ts, floor).otherwise(floor + F.expr("INTERVAL 1 HOUR"))

@@ -28,14 +28,15 @@ def undirected(edges: DataFrame, keys: list[str], src: str = "src", dst: str = "
 def _large_star(e: DataFrame, keys: list[str]) -> DataFrame:
     nbrs = undirected(e, keys, "child", "parent")
     low = nbrs.groupBy(*keys, "u").agg(F.min("v").alias("m"))
-    low = low.withColumn("m", F.least("m", "u"))
+    # Written out, so that the join shuffles both sides and a hub's edges can be split.
+    low = materialize(low.withColumn("m", F.least("m", "u")), "components")
     out = nbrs.filter(F.col("v") > F.col("u")).join(low, keys + ["u"])
     return out.select(*keys, F.col("v").alias("child"), F.col("m").alias("parent")).distinct()
 
 
 def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
     nbrs = undirected(e, keys, "child", "parent").filter(F.col("v") < F.col("u"))
-    low = nbrs.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+    low = materialize(nbrs.groupBy(*keys, "u").agg(F.min("v").alias("m")), "components")
     to_min = nbrs.join(low, keys + ["u"]).select(*keys, F.col("v").alias("child"), F.col("m").alias("parent"))
     self_edge = low.select(*keys, F.col("u").alias("child"), F.col("m").alias("parent"))
     return to_min.unionByName(self_edge).filter(F.col("child") != F.col("parent")).distinct()

@@ -21,10 +21,6 @@ from gridwatch.operators import neighbors as N
 from gridwatch.operators.spatial import cell_size_deg, search_box
 from gridwatch.operators.streets import street_key
 
-# Changed-position sets up to this many rows are broadcast to the scan of
-# all targets; larger ones go through a shuffle join.
-BROADCAST_CHANGES_MAX_ROWS = 2_000_000
-
 
 def _cell(c, cell):
     return F.floor(c / F.lit(cell)).cast("bigint")
@@ -50,9 +46,6 @@ def affected_targets(after: DataFrame, streets: DataFrame, changed_positions: Da
                                                          _cell(F.col("p_lat") + F.lit(dlat), cell))))
            .withColumn("_cell_lon", F.explode(F.sequence(_cell(F.greatest(F.col("p_lon") - dlon, F.lit(-180.0)), cell),
                                                          _cell(F.least(F.col("p_lon") + dlon, F.lit(180.0)), cell)))))
-    n = pts.count()
-    if n <= BROADCAST_CHANGES_MAX_ROWS:
-        pts = F.broadcast(pts)
     targets = N.global_targets(after, streets).select(
         "asset_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
     targets = targets.withColumn("_cell_lat", _cell(F.col("c_lat"), cell)) \

@@ -33,10 +33,12 @@ def fault_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def streets_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street table after the feed: new names appended after the highest id."""
     registry = table(spark, data_dir, "asset_registry")
-    winners = geocoded_winners(asset_records(spark, data_dir), table(spark, data_dir, "gazetteer"))
-    candidates = winners.select(F.lower("street_name").alias("street_name"),
-                                F.col("seq").alias("first_seq"))
-    return register_streets(build_streets(registry), candidates)
+    records, gazetteer = asset_records(spark, data_dir), table(spark, data_dir, "gazetteer")
+    used = geocoded_winners(records, gazetteer).select(F.lower("street_name").alias("street_name")).distinct()
+    # A street counts from the first record on it, also when the asset has moved since.
+    brought = (nearest_address(records.select(F.col("seq").alias("asset_id"), "latitude", "longitude"), gazetteer)
+               .groupBy(F.lower("street_name").alias("street_name")).agg(F.min("asset_id").alias("first_seq")))
+    return register_streets(build_streets(registry), used.join(brought, "street_name"))
 
 
 def asset_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

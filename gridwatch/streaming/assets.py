@@ -30,10 +30,13 @@ def asset_stream(spark: SparkSession, feed_path: str, store_root: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch_id():
             return
-        hwm = store.value("max_seq", -1)
-        msgs = batch.filter(F.col("seq") > F.lit(hwm)).persist()
-        valid = feeds.parse_asset_feed(msgs).persist()
-        top = msgs.agg(F.max("seq")).first()[0]
+        msgs = store.unseen(batch, "seen").persist()
+        valid = feeds.parse_asset_feed(msgs)
+        raw = store.snapshot("raw_assets")
+        if raw is not None:  # a late message does not undo a later one
+            valid = (valid.join(raw.select("id", F.col("seq").alias("_set_by")), "id", "left")
+                     .filter(F.col("seq") > F.coalesce("_set_by", F.lit(-1))).drop("_set_by"))
+        valid = valid.persist()
         assets = store.snapshot("assets", ASSET_REGISTRY)
         if assets is None:
             assets = registry
@@ -43,7 +46,6 @@ def asset_stream(spark: SparkSession, feed_path: str, store_root: str, checkpoin
         else:
             streets, local, glob = (store.snapshot("streets"), store.snapshot("street_neighbors"),
                                     store.snapshot("global_neighbors"))
-        raw = store.snapshot("raw_assets")
         batch_raw = latest_by_key(valid, "id", "seq").select(*RAW_COLUMNS)
         raw = batch_raw if raw is None else latest_by_key(raw.unionByName(batch_raw), "id", "seq")
         winners = geocoded_winners(valid, gazetteer).persist()
@@ -58,8 +60,9 @@ def asset_stream(spark: SparkSession, feed_path: str, store_root: str, checkpoin
         snaps["street_neighbors"] = store.write("street_neighbors", local, batch_id)
         snaps["global_neighbors"] = store.write("global_neighbors", glob, batch_id)
         snaps["raw_assets"] = store.write("raw_assets", raw, batch_id)
-        logs = {"rejects": store.write("rejects", feeds.asset_feed_rejects(msgs), batch_id)}
-        store.commit(batch_id, snaps, logs, {"max_seq": hwm if top is None else max(hwm, int(top))})
+        logs = {"rejects": store.write("rejects", feeds.asset_feed_rejects(msgs), batch_id),
+                "seen": store.write("seen", msgs.select("seq"), batch_id)}
+        store.commit(batch_id, snaps, logs)
         winners.unpersist()
         valid.unpersist()
         msgs.unpersist()

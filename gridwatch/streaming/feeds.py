@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch.sources.tables import read_table_stream
+from gridwatch.streaming.store import BatchStore, run_until_caught_up
 
-# Copies of one message share seq and arrival time; copies arriving later
-# than this behind the newest arrival are older than the watermark and dropped.
-DUPLICATE_DELAY = "1 minute"
 
+def copy_feed(spark: SparkSession, feed_path: str, name: str, feed_label: str, store_root: str,
+              checkpoint: str, max_files_per_trigger: int | None = None) -> BatchStore:
+    """Copy one feed into the log ``messages`` (feed, seq, value), each seq once.
 
-def copy_feed(spark: SparkSession, feed_path: str, name: str, feed_label: str, out_path: str,
-              checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Copy one feed to ``out_path`` as (feed, seq, value), each seq once.
-
-    Deduplication state only lives as long as the watermark delay, and the
-    parquet sink's commit log makes every batch land exactly once, also when
-    the job is stopped and restarted from ``checkpoint``.
+    A message counts as copied when its seq is in the log, however late it or a copy of it
+    arrives.  A batch becomes visible as a whole with its commit, also when the job is
+    stopped and restarted from ``checkpoint``.
     """
-    stream = read_table_stream(spark, feed_path, name, max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the shift by the session zone is the
-    # same for every row, so the order of arrivals is kept.
-    deduped = (stream.withColumn("_arrived", F.col("arrived_at").cast("timestamp"))
-               .withWatermark("_arrived", DUPLICATE_DELAY)
-               .dropDuplicatesWithinWatermark(["seq"])
-               .select(F.lit(feed_label).alias("feed"), "seq", "value"))
-    (deduped.writeStream.format("parquet").option("path", out_path)
-     .option("checkpointLocation", checkpoint).outputMode("append")
-     .trigger(availableNow=True).start().awaitTermination())
+    store = BatchStore(spark, store_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.last_batch_id():
+            return
+        fresh = store.unseen(batch, "messages").select(F.lit(feed_label).alias("feed"), "seq", "value")
+        store.commit(batch_id, {}, {"messages": store.write("messages", fresh, batch_id)})
+
+    run_until_caught_up(read_table_stream(spark, feed_path, name, max_files_per_trigger), handle, checkpoint)
+    return store

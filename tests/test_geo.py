@@ -94,3 +94,27 @@ def test_street_neighbors_on_a_long_sparse_street_equal_brute_force(spark):
             expected[a[0]] = (cands[0][1], cands[1][1])
     assert got == expected
     assert 200 in got and 100 in got
+
+
+def test_disc_over_a_pole_reaches_every_longitude(spark):
+    from gridwatch.functions.geo import cap_lon_half_width_deg
+    row = spark.createDataFrame([(89.0, 40.4)], "near_pole double, madrid double").select(
+        cap_lon_half_width_deg(F.col("near_pole"), 200_000.0), cap_lon_half_width_deg(F.col("madrid"), 12_000_000.0),
+        cap_lon_half_width_deg(F.col("madrid"), 1_000.0)).first()
+    assert row[0] == row[1] == 180.0 and row[2] < 0.02
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    from datetime import datetime
+
+    from gridwatch.functions.timeutil import ceil_hour, floor_hour
+    times = [datetime(2026, 3, 29, 2, 15), datetime(2026, 3, 29, 3, 0), datetime(2026, 10, 25, 2, 30, 1, 5)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+        rows = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(floor_hour(F.col("t")), ceil_hour(F.col("t")))
+        got = [tuple(r) for r in rows.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(datetime(2026, 3, 29, 2), datetime(2026, 3, 29, 3)), (datetime(2026, 3, 29, 3),) * 2,
+                   (datetime(2026, 10, 25, 2), datetime(2026, 10, 25, 3))]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gridwatch.operators import groups as G
 from gridwatch.plans.common import table, upserted_faults
+from gridwatch.plans.faults import open_faults_summary
 from gridwatch.plans.lifecycle import network
 from gridwatch.sources.tables import table_path
 from gridwatch.streaming import faults as S
@@ -72,7 +73,25 @@ def test_feed_copy_once_per_seq_across_restart(spark, small_dir, scratch_dir):
     _arrive(parts[1], land, "b")
     # Re-deliver the first file's rows under another name: they are copies.
     _arrive(parts[0], land, "c")
-    copy_feed(spark, land, "asset_feed", "asset", out, ck, max_files_per_trigger=1)
-    got = spark.read.parquet(out)
+    store = copy_feed(spark, land, "asset_feed", "asset", out, ck, max_files_per_trigger=1)
+    got = store.log("messages")
     feed = table(spark, small_dir, "asset_feed")
     assert got.count() == got.select("seq").distinct().count() == feed.select("seq").distinct().count()
+
+
+def test_streams_keep_messages_that_land_out_of_order(spark, small_dir, scratch_dir):
+    """The newest part of the feed lands first, the middle one twice, with a restart in between."""
+    old, middle, new = _land(spark, small_dir, "fault_feed", 3)
+    landing = f"{scratch_dir}/late"
+    registry = table(spark, small_dir, "fault_registry")
+    for name, part in [("a", new), ("b", middle), ("c", middle), ("d", old)]:
+        _arrive(part, landing, name)
+        opened = S.hourly_opens_stream(spark, landing, f"{scratch_dir}/h", f"{scratch_dir}/hc", registry)
+        by_key = S.open_faults_stream(spark, landing, f"{scratch_dir}/o", f"{scratch_dir}/oc", registry)
+        copied = copy_feed(spark, landing, "fault_feed", "fault", f"{scratch_dir}/m", f"{scratch_dir}/mc")
+    feed = table(spark, small_dir, "fault_feed")
+    assert copied.log("messages").count() == feed.select("seq").distinct().count()
+    expected = open_faults_summary(upserted_faults(spark, small_dir))
+    assert sorted(by_key.snapshot("open_by_key").collect()) == sorted(expected.collect())
+    whole = S.hourly_opens_stream(spark, table_path(small_dir, "fault_feed"), f"{scratch_dir}/w", f"{scratch_dir}/wc", registry)
+    assert sorted(opened.snapshot("hourly_adds").collect()) == sorted(whole.snapshot("hourly_adds").collect())
