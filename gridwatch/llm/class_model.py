@@ -73,17 +73,17 @@ def with_ends(units: np.ndarray, ptr: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
-    """Class of each unit; END keeps a class of its own, the last.
+    """Class of each unit; the last unit, END, keeps a class of its own, the last.
 
     ``pairs[a, b]`` counts unit b after unit a.  The likelihood of a class bigram model is
     sum N log N over class pairs minus the same sums over the classes' totals on either side.
     """
     pairs = pairs.astype(np.float64)
     total = pairs.sum(0) + pairs.sum(1)
-    order = [u for u in np.argsort(-total, kind="stable") if u != END and total[u] > 0]
+    order = [u for u in np.argsort(-total, kind="stable") if u != len(pairs) - 1 and total[u] > 0]
     label = np.zeros(len(pairs), np.int64)
     label[order] = np.arange(len(order)) % classes
-    label[END] = classes
+    label[-1] = classes
     member = np.eye(classes + 1)[label]
     after, before = pairs @ member, pairs.T @ member  # per unit, counts to and from each class
     table = member.T @ after
@@ -105,7 +105,8 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
             change = gain(table, right).sum(1) + gain(table, left[:, None]).sum(0)
             diagonal = np.diag(table)
             change += gain(diagonal, right + left + own) - gain(diagonal, right) - gain(diagonal, left)
-            change -= gain(table.sum(1), right.sum() + own) + gain(table.sum(0), left.sum() + own)
+            # Every class keeps what it has to and from the unit, whatever class that is in.
+            change -= gain(table.sum(1) + left, right.sum() + own) + gain(table.sum(0) + right, left.sum() + own)
             new = int(np.argmax(change[:classes]))
             table[new] += right
             table[:, new] += left

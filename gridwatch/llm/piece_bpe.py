@@ -64,10 +64,10 @@ class PieceBpe:
         self.fits: dict[int, bool] = {}
         self.names = [str(i) for i in range(len(self.surface))]
 
-    def merge(self, text: str, steps: list[tuple[str, str]] | None = None) -> list[str]:
+    def merge(self, text: str, steps: list[tuple[int, str]] | None = None) -> list[str]:
         """Join neighbours into pieces, best score first and then leftmost, until none is left.
 
-        Adds every joined pair to ``steps``.
+        Adds every joined part and where it begins to ``steps``.
         """
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
@@ -87,7 +87,7 @@ class PieceBpe:
                 continue
             right = after[left]
             if steps is not None:
-                steps.append((parts[left], parts[right]))
+                steps.append((left, joined))
             parts[left], parts[right] = joined, None
             after[left] = after[right]
             if after[left] < len(parts):
@@ -105,18 +105,19 @@ class PieceBpe:
         known = self.edges.get(piece)
         if known is None:
             starts, ends, start_until, end_until = [piece[0]], [piece[-1]], [], []
-            weakest: dict[str, float] = {}
-            steps: list[tuple[str, str]] = []
+            steps: list[tuple[int, str]] = []
             self.merge(piece, steps)
-            for left, right in steps:
-                joined = left + right
-                weakest[joined] = min(self.score[joined], weakest.get(left, 0.0), weakest.get(right, 0.0))
-                if piece.startswith(joined) and left == starts[-1]:
+            done: dict[int, tuple[int, float]] = {}  # by first character: where a part ends, and its weakest merge
+            for at, joined in steps:
+                middle, weakest = done.get(at, (at + 1, 0.0))
+                until = min(self.score[joined], weakest, done.get(middle, (0, 0.0))[1])
+                done[at] = (at + len(joined), until)
+                if at == 0:
                     starts.append(joined)
-                    start_until.append(weakest[joined])
-                if piece.endswith(joined) and right == ends[-1]:
+                    start_until.append(until)
+                if at + len(joined) == len(piece):
                     ends.append(joined)
-                    end_until.append(weakest[joined])
+                    end_until.append(until)
             whole = starts[-1] == piece
             known = self.edges[piece] = (starts, ends, start_until + [-inf], end_until + [-inf]) if whole else ([], [], [], [])
         return known

@@ -20,7 +20,7 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
     All columns are kept as they are; ``text`` changes, and so does ``n_chars`` where there
     is one.  A passage is a run of ``width`` lines with text, compared without
-    the blanks at their ends.  Blank lines always stay.
+    the blanks at their ends.  Blank lines inside a removed passage go with it.
 
     Null texts stay null, and texts with fewer than ``width`` lines stay as they are.
     A document whose lines all repeat earlier ones keeps its row with an empty text.
