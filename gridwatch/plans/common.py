@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gridwatch.operators.cdc import latest_by_key, upsert
 from gridwatch.operators.geocode import nearest_address
 from gridwatch.sources import feeds
+from gridwatch.session import work_dir
 from gridwatch.sources.tables import read_table
+from gridwatch.streaming.store import BatchStore
 
 ASSET_COLUMNS = ["id", "latitude", "longitude", "installation_date", "commissioning_date",
                  "is_deleted", "last_modified_on", "street_name", "city_name", "country_name"]
@@ -19,6 +21,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str | None = None) -> BatchStore:
+    """Store ``tables`` together in ``folder`` and return the store to read them from.
+
+    Readers see all of them or none.  A rerun replaces what readers see and appends nothing.
+    Without a folder the tables go to a fresh one below the session's checkpoint folder.
+    """
+    store = BatchStore(spark, folder or work_dir(spark, "tables"))
+    version = store.last_batch_id() + 1
+    store.commit(version, {name: store.write(name, rows, version) for name, rows in tables.items()}, {})
+    return store
+
+
 def asset_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid asset change records, one per seq."""
     return feeds.parse_asset_feed(table(spark, data_dir, "asset_feed"), keep=keep)

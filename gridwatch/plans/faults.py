@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridwatch.functions.timeutil import ceil_hour, epoch_micros, hours_between
 from gridwatch.operators.numbering import previous_value, running_total
 from gridwatch.operators.streets import attach_street, build_streets
-from gridwatch.plans.common import fault_records, table, upserted_assets, upserted_faults
+from gridwatch.plans.common import fault_records, store_tables, table, upserted_assets, upserted_faults
 from gridwatch.plans.state import label_fault_changes
 from gridwatch.session import materialize
 
@@ -236,10 +236,11 @@ def fault_street_attach(spark: SparkSession, data_dir: str) -> DataFrame:
         "street_id", "street_name")
 
 
-def unresolved_fault_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One warning per valid fault change on an unknown or street-less asset."""
+def unresolved_fault_warnings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One warning per valid fault change on an unknown or street-less asset, stored as ``fault_warnings``."""
     rec = fault_records(spark, data_dir).select("seq", F.col("id").alias("fault_id"), "asset_id")
-    return fault_warnings(rec, table(spark, data_dir, "asset_registry"))
+    warnings = fault_warnings(rec, table(spark, data_dir, "asset_registry"))
+    return store_tables(spark, {"fault_warnings": warnings}, folder).snapshot("fault_warnings")
 
 
 def fault_warnings(rec: DataFrame, assets: DataFrame) -> DataFrame:

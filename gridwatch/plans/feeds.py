@@ -7,28 +7,51 @@ from pyspark.sql import functions as F
 
 from gridwatch.functions import parsing as P
 from gridwatch.functions.timeutil import seconds_between
-from gridwatch.plans.common import asset_records, fault_records, table
+from gridwatch.plans.common import asset_records, fault_records, store_tables, table
 from gridwatch.sources import feeds
+from gridwatch.streaming.store import BatchStore
 
 
-def asset_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed asset change records of the messages that pass validation."""
-    return asset_records(spark, data_dir)
+def _store_asset_feed(spark: SparkSession, data_dir: str, folder: str | None) -> BatchStore:
+    return store_tables(spark, {"asset_records": asset_records(spark, data_dir),
+                                "asset_rejects": feeds.asset_feed_rejects(table(spark, data_dir, "asset_feed"))}, folder)
 
 
-def asset_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Asset messages that fail validation, with the first rule broken."""
-    return feeds.asset_feed_rejects(table(spark, data_dir, "asset_feed"))
+def _store_fault_feed(spark: SparkSession, data_dir: str, folder: str | None) -> BatchStore:
+    return store_tables(spark, {"fault_records": fault_records(spark, data_dir),
+                                "fault_rejects": feeds.fault_feed_rejects(table(spark, data_dir, "fault_feed"))}, folder)
 
 
-def fault_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fault change records of the messages that pass validation."""
-    return fault_records(spark, data_dir)
+def asset_feed_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed asset change records of the messages that pass validation.
+
+    Stored as ``asset_records`` in ``folder``, beside the rejected messages.
+    """
+    return _store_asset_feed(spark, data_dir, folder).snapshot("asset_records")
+
+
+def asset_feed_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Asset messages that fail validation, with the first rule broken.
+
+    Stored as ``asset_rejects`` in ``folder``, beside the accepted records.
+    """
+    return _store_asset_feed(spark, data_dir, folder).snapshot("asset_rejects")
 
 
-def fault_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fault messages that fail validation, with the first rule broken."""
-    return feeds.fault_feed_rejects(table(spark, data_dir, "fault_feed"))
+def fault_feed_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed fault change records of the messages that pass validation.
+
+    Stored as ``fault_records`` in ``folder``, beside the rejected messages.
+    """
+    return _store_fault_feed(spark, data_dir, folder).snapshot("fault_records")
+
+
+def fault_feed_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Fault messages that fail validation, with the first rule broken.
+
+    Stored as ``fault_rejects`` in ``folder``, beside the accepted records.
+    """
+    return _store_fault_feed(spark, data_dir, folder).snapshot("fault_rejects")
 
 
 def _feed_counts(feed: DataFrame, name: str) -> DataFrame:

@@ -9,36 +9,38 @@ from gridwatch.config import GEOCODE_MAX_M, MOVE_EPSILON_DEG
 from gridwatch.operators.cdc import first_seen, latest_by_key, previous_image
 from gridwatch.operators.geocode import nearest_address
 from gridwatch.operators.streets import build_streets, register_streets
-from gridwatch.plans.common import (asset_records, fault_records, geocoded_winners, table,
+from gridwatch.plans.common import (asset_records, fault_records, geocoded_winners, store_tables, table,
                                     upserted_assets, upserted_faults)
 
 
-def asset_raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest valid raw image per asset id; arrival order (seq) decides."""
-    return latest_by_key(asset_records(spark, data_dir), "id", "seq").select(
+def asset_raw_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Latest valid raw image per asset id, stored as ``raw_assets``; arrival order (seq) decides."""
+    latest = latest_by_key(asset_records(spark, data_dir), "id", "seq").select(
         "id", "seq", "latitude", "longitude", "installation_date", "commissioning_date",
         "is_deleted", "last_modified_on")
+    return store_tables(spark, {"raw_assets": latest}, folder).snapshot("raw_assets")
 
 
-def asset_map_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geocoded asset table brought up to date with the feed."""
-    return upserted_assets(spark, data_dir)
+def asset_map_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The geocoded asset table brought up to date with the feed, stored as ``assets``."""
+    return store_tables(spark, {"assets": upserted_assets(spark, data_dir)}, folder).snapshot("assets")
 
 
-def fault_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults table brought up to date with the feed; closed faults stay."""
-    return upserted_faults(spark, data_dir)
+def fault_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The faults table brought up to date with the feed, stored as ``faults``; closed faults stay."""
+    return store_tables(spark, {"faults": upserted_faults(spark, data_dir)}, folder).snapshot("faults")
 
 
-def streets_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The street table after the feed: new names appended after the highest id."""
+def streets_register(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The street table after the feed, stored as ``streets``: new names follow the highest id."""
     registry = table(spark, data_dir, "asset_registry")
     records, gazetteer = asset_records(spark, data_dir), table(spark, data_dir, "gazetteer")
     used = geocoded_winners(records, gazetteer).select(F.lower("street_name").alias("street_name")).distinct()
     # A street counts from the first record on it, also when the asset has moved since.
     brought = (nearest_address(records.select(F.col("seq").alias("asset_id"), "latitude", "longitude"), gazetteer)
                .groupBy(F.lower("street_name").alias("street_name")).agg(F.min("asset_id").alias("first_seq")))
-    return register_streets(build_streets(registry), used.join(brought, "street_name"))
+    streets = register_streets(build_streets(registry), used.join(brought, "street_name"))
+    return store_tables(spark, {"streets": streets}, folder).snapshot("streets")
 
 
 def asset_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from gridwatch import config as C
 from gridwatch.operators import neighbors as N
 from gridwatch.operators.spatial import box_join, radius_join, search_box
 from gridwatch.operators.streets import build_streets, street_key
-from gridwatch.plans.common import table
-
-TOPOLOGY_COLUMNS = ["scope"] + N.NEIGHBOR_COLUMNS
-
+from gridwatch.plans.common import store_tables, table
+from gridwatch.session import materialize
+from gridwatch.streaming.assets import topology_rows
 
 def _registry(spark, data_dir) -> DataFrame:
     return table(spark, data_dir, "asset_registry")
@@ -35,17 +34,16 @@ def global_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.global_neighbors(reg, build_streets(reg))
 
 
-def topology(assets: DataFrame, streets: DataFrame) -> DataFrame:
-    """Both neighbour tables as one, tagged by scope 'street' / 'global'."""
-    local = N.street_neighbors(assets, streets).select(F.lit("street").alias("scope"), *N.NEIGHBOR_COLUMNS)
-    glob = N.global_neighbors(assets, streets).select(F.lit("global").alias("scope"), *N.NEIGHBOR_COLUMNS)
-    return local.unionByName(glob)
-
+def topology_bootstrap(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Both neighbour tables from the stored assets, tagged by scope 'street' / 'global'.
 
-def topology_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Street table and both neighbour tables from the stored assets."""
+    Stored in ``folder`` as ``streets``, ``street_neighbors`` and ``global_neighbors``.
+    """
     reg = _registry(spark, data_dir)
-    return topology(reg, build_streets(reg))
+    streets = materialize(build_streets(reg), "streets")
+    store = store_tables(spark, {"streets": streets, "street_neighbors": N.street_neighbors(reg, streets),
+                                 "global_neighbors": N.global_neighbors(reg, streets)}, folder)
+    return topology_rows(store)
 
 
 def asset_search_boxes(spark: SparkSession, data_dir: str, radius_m: float = C.SEARCH_RADIUS_M) -> DataFrame:
