@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from functools import lru_cache
 from itertools import chain
 from math import inf
 
@@ -247,6 +248,12 @@ def _decode_bytewise(data: bytes) -> str:
     return "".join(out)
 
 
+@lru_cache(maxsize=1)
+def piece_bpe(model: bytes) -> PieceBpe:
+    """The encoder of this Python worker, with the segments that its earlier tasks met."""
+    return PieceBpe(model)
+
+
 def piece_tokens(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataFrame:
     """Encode every text and decode it again.
 
@@ -256,18 +263,16 @@ def piece_tokens(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataFr
     an empty one, which has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    encoder: list[PieceBpe] = []
 
     def run(batch):
-        if not encoder:
-            encoder.append(PieceBpe(shared.value))
+        encoder = piece_bpe(shared.value)
         for first in range(0, batch.num_rows, 256):
             part = batch.slice(first, 256)
             rows = []
             for text in part.column("text"):
-                ids = encoder[0].encode(text.as_py() or "")
-                rows.append((ids if with_ids else None, len(ids), hashlib.sha256(",".join([encoder[0].names[i] for i in ids]).encode()).hexdigest(),
-                             hashlib.sha256(encoder[0].decode(ids).encode()).hexdigest()))
+                ids = encoder.encode(text.as_py() or "")
+                rows.append((ids if with_ids else None, len(ids), hashlib.sha256(",".join([encoder.names[i] for i in ids]).encode()).hexdigest(),
+                             hashlib.sha256(encoder.decode(ids).encode()).hexdigest()))
             yield {"doc_id": part.column("doc_id")} | dict(zip(["ids", "n_tokens", "ids_sha256", "decoded_sha256"], map(list, zip(*rows))))
 
     ids = "ids array<int>, " if with_ids else ""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from gridwatch.llm.text import documents, map_batches, text_slices
 
 BLOCK = 128
 PACKED_PERCENT = 90
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 _HEADER = np.dtype("<u4")
 
 
@@ -140,6 +141,12 @@ class WordTokens(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """The encoder of this Python worker, with the words that its earlier tasks met."""
+    return WordTokens(tokenizer)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) -> None:
     """Encode every text and write all ids, in ascending order of doc_id, below ``path``.
 
@@ -154,7 +161,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, start = WordTokens(shared.value), 0
+        words, start = word_tokens(shared.value), 0
         for batch in batches:
             for a, b, data, offsets in text_slices(batch.column("text")):
                 texts = [data[offsets[i]:offsets[i + 1]].tobytes() for i in range(b - a)]
