@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch.config import MIN_GROUP_SIZE, STREET_ALERT_MIN_ROWS, STREET_ALERT_RATIO
+from gridwatch.operators.cdc import previous_image
 from gridwatch.operators.graph import connected_components
+from gridwatch.operators.numbering import running_total
+from gridwatch.session import materialize
+
+SEQ_BLOCK = 100_000
 
 
 def network_edges(local: DataFrame, global_: DataFrame) -> DataFrame:
@@ -81,3 +86,33 @@ def street_alerts(local: DataFrame, streets: DataFrame, faults: DataFrame,
     return (out.filter(F.col("n_faults") > F.lit(ratio) * F.col("n_rows"))
             .select("street_id", "street_name", "error_key", "n_rows", "n_faults",
                     (F.col("n_faults") / F.col("n_rows")).alias("share")))
+
+
+def alert_changes(local: DataFrame, streets: DataFrame, before: DataFrame, changes: DataFrame,
+                  ratio: float = STREET_ALERT_RATIO, min_rows: int = STREET_ALERT_MIN_ROWS) -> DataFrame:
+    """Every alert raised or cleared while ``changes`` are applied, in ``seq`` order, to the faults ``before``.
+
+    A change takes its fault's old image off the streets of the old asset and puts the new one
+    on those of the new asset.  Returns street_id, error_key, change ('raise' or 'clear'), share
+    and the seq that caused it, so a street that crosses the ratio twice has two rows.
+    """
+    images = previous_image(changes, "id", "seq", ["error_key", "asset_id", "closed_on"], seed=before)
+    old = F.struct(F.col("prev_error_key").alias("error_key"), F.col("prev_asset_id").alias("asset_id"),
+                   F.when(F.col("was_known") & F.col("prev_closed_on").isNull(), -1).alias("step"))
+    new = F.struct("error_key", "asset_id", F.when(F.col("closed_on").isNull(), 1).alias("step"))
+    steps = (images.select("seq", F.explode(F.array(old, new)).alias("_s")).select("seq", "_s.*")
+             .filter(F.col("step").isNotNull() & F.col("error_key").isNotNull()))
+    n_rows = local.groupBy("street_id").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= min_rows)
+    named = local.select("street_id", F.explode(F.array("asset_id", "first_neighbor_id", "second_neighbor_id"))
+                         .alias("asset_id")).distinct()
+    steps = (steps.join(named.join(n_rows, "street_id"), "asset_id").groupBy("street_id", "n_rows", "error_key", "seq")
+             .agg(F.sum("step").alias("step")).filter(F.col("step") != 0))
+    steps = running_total(materialize(steps, "alert-steps"), ["street_id", "error_key"], ["seq"], {"moved": "step"},
+                          F.floor(F.col("seq") / SEQ_BLOCK))
+    start = street_alerts(local, streets, before, 0.0, min_rows).select("street_id", "error_key", F.col("n_faults").alias("start"))
+    count = F.coalesce("start", F.lit(0)) + F.col("moved")
+    limit = F.lit(ratio) * F.col("n_rows")
+    is_above, was_above = count > limit, count - F.col("step") > limit
+    return (steps.join(start, ["street_id", "error_key"], "left").filter(is_above != was_above)
+            .select("street_id", "error_key", F.when(is_above, "raise").otherwise("clear").alias("change"),
+                    (count / F.col("n_rows")).alias("share"), "seq"))

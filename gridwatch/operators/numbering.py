@@ -87,3 +87,16 @@ def previous_value(df: DataFrame, part_cols: list[str], order_col: str, out: str
             .join(carry, [*part_cols, "_block"])
             .withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry")))
             .drop("_block", "_lag", "_carry"))
+
+
+def quantiles(df: DataFrame, key: str, value: str, percents: dict[str, int], block: F.Column) -> DataFrame:
+    """Exact nearest-rank quantiles of ``value`` for every ``key``.
+
+    ``percents`` names each result column and its percentage.  Equal values are counted
+    first and ranked with :func:`running_total`, so a key with most of the rows
+    is spread over its blocks.
+    """
+    counts = materialize(df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")), "quantiles")
+    ranked = running_total(counts, [key], [value], {"_upto": "_n"}, block)
+    return ranked.join(counts.groupBy(key).agg(F.sum("_n").alias("_all")), key).groupBy(key).agg(
+        *[F.min(F.when(100 * F.col("_upto") >= p * F.col("_all"), F.col(value))).alias(out) for out, p in percents.items()])

@@ -36,6 +36,14 @@ def register_streets(streets: DataFrame, candidates: DataFrame) -> DataFrame:
     return streets.unionByName(added.select("street_id", "street_name"))
 
 
+def renumber_streets(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``rows`` with each street_id of the street table ``before`` replaced by the one in ``after``."""
+    moved = (before.join(after.withColumnRenamed("street_id", "_new_id"), "street_name")
+             .filter(F.col("street_id") != F.col("_new_id")).select("street_id", "_new_id"))
+    return (rows.join(moved, "street_id", "left").withColumn("street_id", F.coalesce("_new_id", "street_id"))
+            .select(rows.columns))
+
+
 def attach_street(rows: DataFrame, streets: DataFrame, name_col: str = "street_name") -> DataFrame:
     """Add street_id by the case-insensitive street name of each row."""
     return rows.join(

@@ -59,6 +59,15 @@ def geocoded_winners(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
             .select(*ASSET_COLUMNS, "seq"))
 
 
+def streets_of_records(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Every street that asset records were on, also those of assets that moved on.
+
+    Columns: street_name (lower case) and first_seq, the lowest seq of a record there.
+    """
+    at = nearest_address(records.select("seq", "latitude", "longitude"), gazetteer, key="seq")
+    return at.groupBy(F.lower("street_name").alias("street_name")).agg(F.min("seq").alias("first_seq"))
+
+
 def upserted_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """asset_registry with changed and new assets replaced by their last
     valid feed image, geocoded at its new position."""

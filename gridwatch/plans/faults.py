@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwatch.functions.timeutil import ceil_hour, epoch_micros, hours_between
-from gridwatch.operators.numbering import previous_value, running_total
+from gridwatch.operators.cdc import upsert
+from gridwatch.operators.numbering import previous_value, quantiles, running_total
 from gridwatch.operators.streets import attach_street, build_streets
-from gridwatch.plans.common import fault_records, store_tables, table, upserted_assets, upserted_faults
+from gridwatch.plans.common import asset_records, fault_records, store_tables, table, upserted_faults
 from gridwatch.plans.state import label_fault_changes
 from gridwatch.session import materialize
 
@@ -50,11 +51,11 @@ def _valid_repairs(spark, data_dir) -> DataFrame:
 
 def repair_time_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair statistics per error key; quantiles by nearest rank."""
-    return (_valid_repairs(spark, data_dir).groupBy("error_key").agg(
-        F.count(F.lit(1)).alias("n_closed"), F.avg("repair_hours").alias("mean_hours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY repair_hours)").alias("median_hours"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY repair_hours)").alias("p90_hours"),
-        F.max("repair_hours").alias("max_hours")))
+    repairs = materialize(_valid_repairs(spark, data_dir).select("error_key", "repair_hours"), "repair-times")
+    by_rank = quantiles(repairs, "error_key", "repair_hours", {"median_hours": 50, "p90_hours": 90}, F.floor("repair_hours"))
+    return (repairs.groupBy("error_key").agg(
+        F.count(F.lit(1)).alias("n_closed"), F.avg("repair_hours").alias("mean_hours"), F.max("repair_hours").alias("max_hours"))
+        .join(by_rank, "error_key").select("error_key", "n_closed", "mean_hours", "median_hours", "p90_hours", "max_hours"))
 
 
 def approx_repair_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -140,7 +141,8 @@ def chattering_assets(spark: SparkSession, data_dir: str, window_hours: int = 24
 
 def asset_fault_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset: faults, open faults, repaired hours and last report."""
-    assets = upserted_assets(spark, data_dir).select(F.col("id").alias("asset_id"))
+    assets = (table(spark, data_dir, "asset_registry").select(F.col("id").alias("asset_id"))
+              .union(asset_records(spark, data_dir).select("id")).distinct())
     f = upserted_faults(spark, data_dir).filter(F.col("asset_id").isNotNull())
     closed = F.col("closed_on").isNotNull()
     per = f.groupBy("asset_id").agg(
@@ -217,7 +219,8 @@ def fault_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faults_on_deleted_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open faults whose asset is deleted in the current asset table."""
-    deleted = (upserted_assets(spark, data_dir).filter(F.col("is_deleted"))
+    state = table(spark, data_dir, "asset_registry").select("id", "is_deleted", "last_modified_on")
+    deleted = (upsert(state, asset_records(spark, data_dir), "id").filter(F.col("is_deleted"))
                .select(F.col("id").alias("asset_id"), F.col("last_modified_on").alias("deleted_since")))
     f = _open(upserted_faults(spark, data_dir))
     return f.join(deleted, "asset_id").select(F.col("id").alias("fault_id"), "asset_id", "error_key",

@@ -9,8 +9,8 @@ from gridwatch.config import GEOCODE_MAX_M, MOVE_EPSILON_DEG
 from gridwatch.operators.cdc import first_seen, latest_by_key, previous_image
 from gridwatch.operators.geocode import nearest_address
 from gridwatch.operators.streets import build_streets, register_streets
-from gridwatch.plans.common import (asset_records, fault_records, geocoded_winners, store_tables, table,
-                                    upserted_assets, upserted_faults)
+from gridwatch.plans.common import (asset_records, fault_records, geocoded_winners, store_tables,
+                                    streets_of_records, table, upserted_assets, upserted_faults)
 
 
 def asset_raw_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -36,10 +36,7 @@ def streets_register(spark: SparkSession, data_dir: str, folder: str | None = No
     registry = table(spark, data_dir, "asset_registry")
     records, gazetteer = asset_records(spark, data_dir), table(spark, data_dir, "gazetteer")
     used = geocoded_winners(records, gazetteer).select(F.lower("street_name").alias("street_name")).distinct()
-    # A street counts from the first record on it, also when the asset has moved since.
-    brought = (nearest_address(records.select(F.col("seq").alias("asset_id"), "latitude", "longitude"), gazetteer)
-               .groupBy(F.lower("street_name").alias("street_name")).agg(F.min("asset_id").alias("first_seq")))
-    streets = register_streets(build_streets(registry), used.join(brought, "street_name"))
+    streets = register_streets(build_streets(registry), used.join(streets_of_records(records, gazetteer), "street_name"))
     return store_tables(spark, {"streets": streets}, folder).snapshot("streets")
 
 

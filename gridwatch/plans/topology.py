@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridwatch import config as C
 from gridwatch.operators import neighbors as N
+from gridwatch.operators.numbering import quantiles
 from gridwatch.operators.spatial import box_join, radius_join, search_box
 from gridwatch.operators.streets import build_streets, street_key
 from gridwatch.plans.common import store_tables, table
@@ -118,7 +119,11 @@ def neighbor_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = _registry(spark, data_dir)
     rows = N.global_neighbors(reg, build_streets(reg))
     cities = reg.select(F.col("id").alias("asset_id"), "city_name")
-    return rows.join(cities, "asset_id").groupBy("city_name").agg(
+    city = F.struct("city_name").alias("city")  # also joins the assets without a city
+    rows = materialize(rows.join(cities, "asset_id").select(
+        city, "distance_to_first_neighbor", "distance_to_second_neighbor"), "neighbor-distances")
+    median = quantiles(rows, "city", "distance_to_first_neighbor", {"median_first_m": 50}, F.floor("distance_to_first_neighbor"))
+    return rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("distance_to_first_neighbor").alias("mean_first_m"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY distance_to_first_neighbor)").alias("median_first_m"),
-        F.max("distance_to_second_neighbor").alias("max_second_m"))
+        F.max("distance_to_second_neighbor").alias("max_second_m")).join(median, "city").select(
+        "city.city_name", "n_rows", "mean_first_m", "median_first_m", "max_second_m")

@@ -3,7 +3,8 @@
 Each message is a full row image as comma-separated text without quoting.
 A message is either a typed change record or a reject carrying the first rule
 it breaks; every distinct ``seq`` lands in exactly one of the two.  Messages
-re-delivered under the same ``seq`` are identical and count once.
+re-delivered under the same ``seq`` are identical and count once; they are dropped after
+parsing, so the shuffle moves typed columns and not the raw text.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ def _fault_rules(p: Column) -> list[tuple[str, Column]]:
 
 
 def _checked(feed: DataFrame, rules_of) -> DataFrame:
-    msgs = distinct_messages(feed).withColumn("_p", P.fields(F.col("value")))
+    """All messages, copies included, with their fields and the first rule they break."""
+    msgs = feed.withColumn("_p", P.fields(F.col("value")))
     return msgs.withColumn("reason", _first_broken(rules_of(F.col("_p"))))
 
 
@@ -91,13 +93,13 @@ def parse_asset_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     checked = _checked(feed, _asset_rules).filter(F.col("reason").isNull())
     p = F.col("_p")
-    return checked.select("seq", *_asset_record(p), *keep)
+    return distinct_messages(checked.select("seq", *_asset_record(p), *keep))
 
 
 def asset_feed_rejects(feed: DataFrame) -> DataFrame:
     """Asset messages failing validation: seq, reason, value."""
-    return (_checked(feed, _asset_rules).filter(F.col("reason").isNotNull())
-            .select("seq", "reason", "value"))
+    return distinct_messages(_checked(feed, _asset_rules).filter(F.col("reason").isNotNull())
+                             .select("seq", "reason", "value"))
 
 
 def parse_fault_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -108,13 +110,13 @@ def parse_fault_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     checked = _checked(feed, _fault_rules).filter(F.col("reason").isNull())
     p = F.col("_p")
-    return checked.select("seq", *_fault_record(p), *keep)
+    return distinct_messages(checked.select("seq", *_fault_record(p), *keep))
 
 
 def fault_feed_rejects(feed: DataFrame) -> DataFrame:
     """Fault messages failing validation: seq, reason, value."""
-    return (_checked(feed, _fault_rules).filter(F.col("reason").isNotNull())
-            .select("seq", "reason", "value"))
+    return distinct_messages(_checked(feed, _fault_rules).filter(F.col("reason").isNotNull())
+                             .select("seq", "reason", "value"))
 
 
 def split_asset_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

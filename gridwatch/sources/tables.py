@@ -88,10 +88,15 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
+def read_table_stream(spark: SparkSession, feed: str | DataFrame, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a parquet feed (a folder of arriving files or one file) as a stream."""
+    """Read a parquet feed (a folder of arriving files or one file) as a stream.
+
+    A streaming DataFrame with the feed's columns, from any other source, is taken as it is.
+    """
+    if isinstance(feed, DataFrame):
+        return feed
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(feed))

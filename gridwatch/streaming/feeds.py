@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch.sources.tables import read_table_stream
-from gridwatch.streaming.store import BatchStore, run_until_caught_up
+from gridwatch.streaming.store import BatchStore, run_stream
 
 
-def copy_feed(spark: SparkSession, feed_path: str, name: str, feed_label: str, store_root: str,
-              checkpoint: str, max_files_per_trigger: int | None = None) -> BatchStore:
+def copy_feed(spark: SparkSession, feed: str | DataFrame, name: str, feed_label: str, store_root: str,
+              checkpoint: str, max_files_per_trigger: int | None = None, trigger: dict | None = None) -> BatchStore:
     """Copy one feed into the log ``messages`` (feed, seq, value), each seq once.
 
     A message counts as copied when its seq is in the log, however late it or a copy of it
@@ -25,5 +25,5 @@ def copy_feed(spark: SparkSession, feed_path: str, name: str, feed_label: str, s
         fresh = store.unseen(batch, "messages").select(F.lit(feed_label).alias("feed"), "seq", "value")
         store.commit(batch_id, {}, {"messages": store.write("messages", fresh, batch_id)})
 
-    run_until_caught_up(read_table_stream(spark, feed_path, name, max_files_per_trigger), handle, checkpoint)
+    run_stream(read_table_stream(spark, feed, name, max_files_per_trigger), handle, checkpoint, trigger)
     return store
