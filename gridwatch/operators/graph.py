@@ -74,34 +74,49 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, src: s
     return labelled.unionByName(roots)
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def within_reach(edges: DataFrame, reach: int) -> DataFrame:
+    """(node, next, steps) for all pairs at most ``reach`` edges apart, a power of two, by doubling."""
+    near = undirected(edges, []).select(F.col("u").alias("node"), F.col("v").alias("next"), F.lit(1).alias("steps")).distinct()
+    near, done = materialize(near, "search"), 1
+    while done < reach:
+        on = near.select(F.col("node").alias("next"), F.col("next").alias("end"), F.col("steps").alias("more"))
+        further = (near.join(on, "next").filter(F.col("node") != F.col("end"))
+                   .select("node", F.col("end").alias("next"), (F.col("steps") + F.col("more")).alias("steps")))
+        near = materialize(near.unionByName(further).groupBy("node", "next").agg(F.min("steps").alias("steps")), "search")
+        done *= 2
+    return near
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame, reach: int = 8, max_rounds: int = 100_000) -> DataFrame:
     """Multi-source breadth-first search on an undirected graph.
 
-    ``sources`` has one column ``node``.  Returns (node, hops,
-    nearest_source) for every node reachable from a source: hops is the
-    shortest path length, nearest_source the smallest source at that
-    distance.  One join per BFS level.  In an undirected graph the
-    neighbours of a level-L node sit at level L-1, L or L+1, so a new level
-    only has to exclude the two levels before it, never the whole reached
-    set; each level is written once as its own partition of one table.
+    ``sources`` has one column ``node``.  Returns (node, hops, nearest_source) for every node
+    reachable from a source: hops is the shortest path length, nearest_source the
+    smallest source at that distance.
+
+    Each round covers ``reach`` levels with one join.  It starts from the nodes on the last level
+    of the round before, because every shortest path to a farther node crosses that level.
+    Those steps can only lead back to that round or to the level it started from,
+    so nothing else has to be excluded, and never the whole reached set.
+    ``reach`` suits networks of small degree; take 1 for graphs with hubs.
     """
     spark = edges.sparkSession
-    adj = materialize(undirected(edges, []).select(F.col("u").alias("node"), F.col("v").alias("next")), "search")
+    near = within_reach(edges, reach)
     out = work_dir(spark, "search-levels")
 
-    def write_level(df: DataFrame, level: int) -> DataFrame:
-        path = f"{out}/hops={level}"
-        df.select("node", "nearest_source").write.mode("errorifexists").parquet(path)
+    def write_round(df: DataFrame, number: int) -> DataFrame:
+        path = f"{out}/round={number}"
+        df.select("node", "hops", "nearest_source").write.parquet(path)
         return spark.read.parquet(path)
 
-    frontier = write_level(sources.select("node", F.col("node").alias("nearest_source")).distinct(), 0)
-    previous = frontier.limit(0)
-    for level in range(1, max_rounds + 1):
-        step = (frontier.join(adj, "node")
-                .groupBy(F.col("next").alias("node")).agg(F.min("nearest_source").alias("nearest_source")))
-        fresh = (step.join(frontier.select("node"), "node", "left_anti")
-                 .join(previous.select("node"), "node", "left_anti"))
-        previous, frontier = frontier, write_level(fresh, level)
-        if frontier.isEmpty():
-            return spark.read.parquet(out).select("node", F.col("hops").cast("int"), "nearest_source")
-    raise RuntimeError(f"search did not finish in {max_rounds} levels")
+    found = write_round(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest_source")).distinct(), 0)
+    start, before = found, found.limit(0)
+    for number in range(1, max_rounds + 1):
+        best = F.min(F.struct((F.col("hops") + F.col("steps")).alias("hops"), "nearest_source")).alias("best")
+        step = start.join(near, "node").groupBy(F.col("next").alias("node")).agg(best).select("node", "best.*")
+        known = found.select("node").unionByName(before.select("node"))
+        found, before = write_round(step.join(known, "node", "left_anti"), number), start
+        start = found.filter(F.col("hops") == reach * number)
+        if start.isEmpty():
+            return spark.read.parquet(out).select("node", "hops", "nearest_source")
+    raise RuntimeError(f"search did not finish in {max_rounds} rounds")

@@ -13,6 +13,7 @@ from gridwatch.operators import neighbors as N
 from gridwatch.operators.graph import connected_components, nearest_sources
 from gridwatch.operators.streets import build_streets, street_key
 from gridwatch.plans.common import table
+from gridwatch.session import materialize
 
 
 def _topology(spark, data_dir):
@@ -78,7 +79,7 @@ def street_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected islands of the whole network with their asset and edge counts."""
-    edges = network_edges(spark, data_dir)
+    edges = materialize(network_edges(spark, data_dir), "network")
     labels = connected_components(edges, [])
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_assets"))
     n_edges = (edges.join(labels.select(F.col("node").alias("src"), "component"), "src")
@@ -88,9 +89,9 @@ def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hops_to_fault_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hops from every network asset to the nearest open-group member."""
-    edges = network_edges(spark, data_dir)
-    groups = open_fault_groups(spark, data_dir)
-    members = groups.select(F.explode("asset_ids").alias("node")).distinct()
+    edges, faulty = materialize(network_edges(spark, data_dir), "network"), _faulty(spark, data_dir)
+    members = (G.fault_components(faulty, G.fault_edges(edges, faulty)).filter(F.col("component_size") >= MIN_GROUP_SIZE)
+               .select(F.col("asset_id").alias("node")).distinct())
     found = nearest_sources(edges.select("src", "dst"), members)
     in_net = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     return found.join(in_net, "node", "left_semi").select(
