@@ -5,6 +5,7 @@ deleted, 14 has no street, and 15 is alone on its street.  The asset feed adds 1
 street and moves it to another, adds 17 to 19 on a third, and deletes 2.
 """
 
+import json
 import math
 from datetime import date, datetime, timedelta
 
@@ -12,7 +13,7 @@ import pytest
 
 from gridwatch.operators.neighbors import street_neighbors
 from gridwatch.operators.streets import build_streets
-from gridwatch.plans import assets, faults, feeds, network, state, streams, topology
+from gridwatch.plans import assets, faults, feeds, lifecycle, network, state, streams, topology
 from gridwatch.plans.common import table
 from gridwatch.sources.tables import SCHEMAS
 from gridwatch.streaming.assets import asset_stream, topology_rows
@@ -135,6 +136,16 @@ def test_fault_figures(spark, town):
     expect(feeds.approx_top_fault_assets(spark, town, 3), (1, 2), (12, 2), (5, 1))
 
 
+def test_group_events_as_documents(spark, town):
+    got = [(r.seq, json.loads(r.document)) for r in lifecycle.group_events_publish(spark, town).orderBy("seq", "ordinal").collect()]
+    # 1 joins the group of 3, 4 and 5 and leaves it; 8, 9 and 10 form a group, which 11 joins.
+    assert [(seq, d["Group_id"], d["Error_key"], d["Fault_assets"], d.get("added_assets"), d.get("removed_assets")) for seq, d in got] == [
+        (3, [1], "LAMP", [1, 3, 4, 5], [1], []), (5, [1], "LAMP", [3, 4, 5], [], [1]),
+        (7, [2], "DOOR", [8, 9, 10], None, None), (8, [2], "DOOR", [8, 9, 10, 11], [11], [])]
+    # One fault for each asset, in the order of the assets.
+    assert got[2][1]["Fault_id"] == [110, 106, 111] and got[2][1]["Time"] == "2026-01-01 00:00:00"
+
+
 def _land(spark, town, name, folder, parts):
     """Write one file for each list of seqs, in the order in which they are to arrive."""
     feed = table(spark, town, name).toPandas()
