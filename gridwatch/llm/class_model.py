@@ -1,29 +1,28 @@
 """Brown class n-grams: how likely a text is, by word classes learned from the corpus.
 
 The probability of a word is that of its class after the class of the word before, times
-that of the word within its class.  Classes come from the exchange algorithm: move one word at a
-time to the class that raises the likelihood of all class bigrams most, until few words move.
-
-Counts cover the whole corpus and stay in tables.  Two things of fixed size reach the driver:
-the most frequent words, and the bigram counts between *units*.  A unit is one of the 2,048
-most frequent words, or all other words with the same ending, so that rare and unseen
-words have a class too.  Scoring needs the counts of all words; frequent
-ones are looked up in the task, and only the others, which no single word dominates, are joined.
+that of the word within its class.  Every word of the training texts has a class of its own choice.
+
+Classes start from the exchange algorithm on a table of fixed size: move one word at a time to the
+class that raises the likelihood of all class bigrams most, until few words move.  Its *units* are the
+2,048 most frequent words, and all other words by their ending.  From there on every single word
+chooses in Spark tasks (see :mod:`gridwatch.llm.word_classes`).  Only words that training never saw
+take the class that most words with their ending have.
+
+Scoring looks frequent words up in the task; only the others, which no single word dominates,
+are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from gridwatch.llm.text import Words, list_array, map_batches, word_slices
+from gridwatch.llm.word_classes import label_of, label_pairs, learn_classes, unpack, word_blocks, word_labels, words_of
 from gridwatch.session import materialize
 
 FREQUENT = 1 << 17
@@ -44,22 +43,21 @@ def endings(words: Words) -> np.ndarray:
 
 @dataclass
 class Lexicon:
-    """The most frequent words in order of hash, with count and unit (-1: by its ending)."""
+    """The most frequent words in order of hash, with count and class."""
 
     word: np.ndarray
     count: np.ndarray
-    unit: np.ndarray
+    kind: np.ndarray
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """(count, unit) of each word; count 0 if it is not among the frequent ones."""
-        by_ending = OWN_UNIT + endings(words)
+    def look_up(self, words: Words, ending_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(count, class) of each word; count 0 and its ending's class if it is not among the frequent ones."""
+        by_ending = ending_class[endings(words)]
         if not len(self.word):
             return np.zeros(len(words.hash), np.int64), by_ending
         key = words.hash.view(np.int64)
         at = np.minimum(np.searchsorted(self.word, key), len(self.word) - 1)
         found = self.word[at] == key
-        own = np.where(found, self.unit[at], -1)
-        return np.where(found, self.count[at], 0), np.where(own >= 0, own, by_ending)
+        return np.where(found, self.count[at], 0), np.where(found, self.kind[at], by_ending)
 
 
 def with_ends(units: np.ndarray, ptr: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,43 +123,25 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
 
 @dataclass
 class ClassModel:
-    """``step[a, b]``: log10 probability of class b after class a; ``unit_class`` and ``unit_norm``:
-    class of each unit and log10 of what a word count in it is divided by."""
+    """``step[a, b]``: log10 probability of class b after class a; ``norm``: log10 of what a word count
+    in each class is divided by; ``ending_class``: class of unseen words."""
 
     lexicon: Lexicon
-    unit_class: np.ndarray
-    unit_norm: np.ndarray
+    ending_class: np.ndarray
+    norm: np.ndarray
     step: np.ndarray
 
 
-def _train(lexicon: Lexicon, pairs: np.ndarray, unit_words: np.ndarray, strength: float = 20.0) -> ClassModel:
-    """Estimate the model; class bigrams are smoothed towards the classes' own shares."""
-    label = exchange(pairs)
-    member = np.eye(CLASSES + 1)[label]
-    table = member.T @ pairs @ member
+def _train(lexicon: Lexicon, table: np.ndarray, words: np.ndarray, strength: float = 20.0) -> ClassModel:
+    """Estimate the model; class bigrams are smoothed towards the classes' own shares.
+
+    ``words[e, c]`` is the number of different words with ending e in class c.
+    """
     share = (table.sum(0) + 1) / (table.sum() + CLASSES + 1)
     step = np.log10((table + strength * share) / (table.sum(1, keepdims=True) + strength))
     # One more word than seen, so that an unseen word has a share of its class.
-    norm = np.log10(member.T @ (pairs.sum(0) + unit_words) + 1)
-    norm[-1] = np.log10(pairs[:, END].sum() + 1)  # the end is the only word of its class
-    return ClassModel(lexicon, label, norm[label], step)
-
-
-def _count_pairs(docs: DataFrame, lexicon) -> DataFrame:
-    """Counts of unit bigrams; each task sums its own before it sends them on."""
-    target = to_arrow_schema(StructType.fromDDL("pair int, n long"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
-            for _, _, words in word_slices(batch.column("text"), lower=True):
-                units, _ = with_ends(lexicon.value.look_up(words)[1], words.ptr)
-                pair, n = np.unique(np.concatenate([[END], units[:-1]]) * UNITS + units, return_counts=True)
-                counts[pair] += n
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], schema=target)
-
-    return docs.mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    norm = np.log10(table.sum(0) + np.append(words.sum(0), 0) + 1)  # the end is the only word of its class
+    return ClassModel(lexicon, words.argmax(1).astype(np.uint8), norm, step)
 
 
 def class_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -177,63 +157,88 @@ def class_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     spark = docs.sparkSession
     training = docs.filter(~F.col("held_out")).select("text")
+    size = training.agg(F.count("*").alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    n_texts = size["texts"]
 
-    def count(batch):
-        found = [(w.hash, endings(w)) for _, _, w in word_slices(batch.column("text"), lower=True)]
-        word, first, n = np.unique(np.concatenate([h for h, _ in found]), return_index=True, return_counts=True)
-        yield {"word": word.view(np.int64), "ending": np.concatenate([e for _, e in found])[first], "n": n}
+    def tokens_of(batch):
+        for _, _, words in word_slices(batch.column("text"), lower=True):
+            word, ending = (with_ends(x, words.ptr)[0] for x in (words.hash.view(np.int64), endings(words)))
+            yield word.view(np.uint64), ending.astype(np.int16)
 
-    counts = materialize(map_batches(training, count, "word long, ending int, n long")
-                         .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "class-model")
-    n_texts = training.count()
+    blocks = word_blocks(training, tokens_of, size["bytes"])
+    counts = words_of(blocks).filter(F.col("word") != END)
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     tokens, words_seen = totals["tokens"] + n_texts, totals["words"] + (n_texts > 0)
 
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toArrow()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n", "number").toArrow()
+    table, ending_words, label = np.zeros((CLASSES + 1, CLASSES + 1)), np.zeros((ENDINGS, CLASSES), np.int64), np.zeros((1, 1), np.uint8)
+    if n_texts:
+        own_unit = np.sort(top["word"].to_numpy()[np.lexsort((top["word"].to_numpy(), -top["n"].to_numpy()))[:OWN_UNIT]])
+
+        def units(batch):
+            for block, data in zip(batch.column("block").to_pylist(), batch.column("words").to_pylist()):
+                word, ending, _ = unpack([data], 3).view(np.int64)
+                at = np.searchsorted(own_unit, word)
+                own = np.append(own_unit, 0)[at] == word
+                yield block, np.where(word == END, END, np.where(own & (at < len(own_unit)), at, OWN_UNIT + ending))
+
+        unit = word_labels(blocks.select("block", "words"), units, np.uint16)
+        unit_class = exchange(label_pairs(blocks, spark.sparkContext.broadcast(unit), UNITS))
+        label, table = learn_classes(blocks, unit_class[unit].astype(np.uint8), CLASSES, ROUNDS)
+    shared_label = spark.sparkContext.broadcast(label)
+
+    def classify(batch):
+        yield {c: batch.column(c) for c in ("word", "ending", "n")} | {"class": label_of(shared_label.value, batch.column("number").to_numpy())}
+
+    classified = map_batches(counts, classify, "word long, ending int, n long, class int")
+    for row in classified.groupBy("ending", "class").count().collect():
+        ending_words[row["ending"], row["class"]] = row["count"]
     by_hash = np.argsort(top["word"].to_numpy())
-    rank = np.argsort(np.lexsort((top["word"].to_numpy(), -top["n"].to_numpy())))[by_hash]
-    unit = np.where(rank < OWN_UNIT, rank, -1)
-    lexicon = Lexicon(top["word"].to_numpy()[by_hash], top["n"].to_numpy()[by_hash], unit)
-    shared_lexicon = spark.sparkContext.broadcast(lexicon)
-
-    pairs = np.zeros(UNITS * UNITS, np.int64)
-    counted = _count_pairs(training, shared_lexicon).toArrow()  # at most UNITS x UNITS rows
-    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
-    unit_words = np.zeros(UNITS, np.int64)
-    for row in counts.groupBy("ending").count().collect():
-        unit_words[OWN_UNIT + row["ending"]] = row["count"]
-    unit_words[unit[unit >= 0]] = 1
-    model = spark.sparkContext.broadcast(_train(lexicon, pairs.reshape(UNITS, UNITS), unit_words))
+    lexicon = Lexicon(*(x[by_hash] for x in (top["word"].to_numpy(), top["n"].to_numpy(), label_of(label, top["number"].to_numpy()))))
+    model = spark.sparkContext.broadcast(_train(lexicon, table, ending_words))
     log_end = float(np.log10(n_texts + 1))
 
-    def score(batch):
+    def look_up(batch):
         m = model.value
         for a, b, words in word_slices(batch.column("text"), lower=True):
-            count, unit = m.lexicon.look_up(words)
-            units, ends = with_ends(unit, words.ptr)
-            kind = m.unit_class[units]
-            before = np.concatenate([[CLASSES], kind[:-1]])
-            model_part = np.concatenate([[0.0], np.cumsum(m.step[before, kind] - m.unit_norm[units])])
-            bounds = np.concatenate([[0], ends + 1])
+            count, kind = m.lexicon.look_up(words, m.ending_class)
             seen = np.concatenate([[0.0], np.cumsum(np.log10(count + 1.0))])[words.ptr]
             known = np.concatenate([[0], np.cumsum(count > 0)])[words.ptr]
-            rare = count == 0
-            rare_ptr = np.concatenate([[0], np.cumsum(rare)])[words.ptr]
+            rare = np.flatnonzero(count == 0)
+            rare_ptr = np.searchsorted(rare, words.ptr)
+            place = rare - np.repeat(words.ptr[:-1], np.diff(rare_ptr))
             yield {"row": batch.column("row").slice(a, b - a), "doc_id": batch.column("doc_id").slice(a, b - a),
-                   "held_out": batch.column("held_out").slice(a, b - a), "n_tokens": np.diff(words.ptr) + 1,
-                   "n_frequent": np.diff(known) + (n_texts > 0), "log_count": np.diff(seen) + log_end,
-                   "log_model": np.diff(model_part[bounds]), "rare": list_array(words.hash.view(np.int64)[rare], rare_ptr)}
+                   "held_out": batch.column("held_out").slice(a, b - a), "n_frequent": np.diff(known) + (n_texts > 0),
+                   "log_count": np.diff(seen) + log_end, "kinds": [kind[i:j].tobytes() for i, j in zip(words.ptr[:-1], words.ptr[1:])],
+                   "rare": list_array(words.hash.view(np.int64)[rare], rare_ptr), "place": list_array(place, rare_ptr)}
 
     parts = materialize(map_batches(
-        docs.withColumn("row", F.monotonically_increasing_id()), score,
-        "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, log_count double, log_model double, "
-        "rare array<long>"), "class-model")
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
-            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("log_rare"), F.count("*").alias("n_rare")))
-    log_rare, n_rare = F.coalesce("log_rare", F.lit(0.0)), F.coalesce("n_rare", F.lit(0))
-    return (parts.drop("rare").join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens", (F.col("n_frequent") + n_rare).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("log_count") + log_rare - F.col("n_tokens") * float(np.log10(tokens + words_seen + 1))).alias("base_score"),
-                    (F.col("log_model") + F.col("log_count") + log_rare).alias("score"))
+        docs.withColumn("row", F.monotonically_increasing_id()), look_up,
+        "row long, doc_id long, held_out boolean, n_frequent long, log_count double, kinds binary, "
+        "rare array<long>, place array<long>"), "class-model")
+    rare = (parts.select("row", F.explode(F.arrays_zip("rare", "place")).alias("at"))
+            .select("row", F.col("at.rare").alias("word"), F.col("at.place").alias("place"))
+            .join(classified.select("word", "n", "class"), "word")
+            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("log_rare"), F.count("*").alias("n_rare"),
+                                F.collect_list(F.col("place") * 256 + F.col("class")).alias("classes")))
+
+    def score(batch):
+        m = model.value
+        n_tokens, log_model = [], []
+        for kinds, classes in zip(batch.column("kinds"), batch.column("classes")):
+            kind = np.append(np.frombuffer(kinds.as_py(), np.uint8), CLASSES).astype(np.int64)
+            if classes.is_valid:
+                own = classes.values.to_numpy()
+                kind[own >> 8] = own & 255
+            n_tokens.append(len(kind))
+            log_model.append(float((m.step[np.roll(kind, 1), kind] - m.norm[kind]).sum()))
+        yield {c: batch.column(c) for c in ("doc_id", "held_out", "n_known", "log_count")} | {"n_tokens": n_tokens, "log_model": log_model}
+
+    joined = parts.drop("rare", "place").join(rare, "row", "left").select(
+        "doc_id", "held_out", "kinds", "classes", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("log_count") + F.coalesce("log_rare", F.lit(0.0))).alias("log_count"))
+    return (map_batches(joined, score, "doc_id long, held_out boolean, n_tokens long, n_known long, log_count double, log_model double")
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                    (F.col("log_count") - F.col("n_tokens") * float(np.log10(tokens + words_seen + 1))).alias("base_score"),
+                    (F.col("log_model") + F.col("log_count")).alias("score"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))

@@ -41,6 +41,15 @@ def test_class_model_scores(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_rare_words_have_classes_of_their_own(spark):
+    """Two kinds of words take turns; both have the same endings, and most words are rare."""
+    rng = random.Random(6)
+    texts = [(i, " ".join(f"{'ab'[k % 2]}{rng.randrange(4000)}o" for k in range(400))) for i in range(300)]
+    rows = class_model_scores(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") >= 270).collect()
+    gain = [(r.score - r.base_score) / r.n_tokens for r in rows if r.held_out]
+    assert len(gain) == 30 and sum(gain) / 30 > 0.8 * math.log10(2)  # the kind of the next word is known
+
+
 def test_line_rules(prose):
     assert line_fault(b"Home | Shop | News | About us") == "navigation"
     assert line_fault(b"BUY!! NOW!! here") == "punctuation"
