@@ -29,23 +29,33 @@ INDEX_CHARS = 4_000_000
 
 @dataclass
 class Item:
-    """An item's words, and the hashed word runs of its question and of its answer."""
+    """An item's words, the hashed word runs of its question and of its answer, and how long these runs are."""
 
     item_id: object
     words: np.ndarray
     question: np.ndarray
     answer: np.ndarray
+    question_run: int
+    answer_run: int
 
 
 def read_items(table: pa.Table, width: int) -> list[Item]:
-    """Split each item into question and answer: the last quarter of its words is the answer."""
+    """Split each item into question and answer: the last quarter of its words is the answer.
+
+    An item shorter than twice ``width`` words is not split; all its words are the one run of both.
+    """
     items = []
     for a, b, words in word_slices(table["text"].combine_chunks(), lower=True):
         for i in range(b - a):
             own = words.of(i)
             if len(own) >= 2 * width:
                 cut = min(len(own) - width, len(own) - len(own) // 4)
-                items.append(Item(table["item_id"][a + i].as_py(), own, rolling(own[:cut], width), rolling(own[cut:], ANSWER_RUN)))
+                runs = rolling(own[:cut], width), rolling(own[cut:], ANSWER_RUN), width, ANSWER_RUN
+            elif len(own):
+                runs = rolling(own, len(own)), rolling(own, len(own)), len(own), len(own)
+            else:
+                continue
+            items.append(Item(table["item_id"][a + i].as_py(), own, *runs))
     return items
 
 
@@ -142,8 +152,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     A large benchmark is cut into several indexes of bounded size, and each one
     is sent to all texts in turn.  Returns doc_id, item_id, score, question_overlap and
     answer_overlap, one row per pair; a text without items has no row.  Items shorter
-    than twice ``width`` words cannot be told from chance and match nothing.  Null
-    texts match nothing.
+    than twice ``width`` words match where a text has all their words in a row.  Null
+    and blank texts match nothing.
     """
     spark = docs.sparkSession
     id_type = benchmark.schema["item_id"].dataType.simpleString()
@@ -159,8 +169,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
                     best[i, item] = max(score, best.get((i, item), 0.0))
                 for (i, item), score in best.items():
                     entry = index.value.items[item]
-                    question = float(np.isin(entry.question, rolling(words.of(i), width)).mean())
-                    answer = float(np.isin(entry.answer, rolling(words.of(i), ANSWER_RUN)).mean())
+                    question = float(np.isin(entry.question, rolling(words.of(i), entry.question_run)).mean())
+                    answer = float(np.isin(entry.answer, rolling(words.of(i), entry.answer_run)).mean())
                     if min(question, answer) >= overlap:
                         found.append((ids[a + i].as_py(), entry.item_id, score, question, answer))
             if found:

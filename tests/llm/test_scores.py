@@ -77,6 +77,15 @@ def test_benchmark_items_are_found_and_clean_texts_are_not(spark, prose):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == planted
 
 
+def test_short_benchmark_items_match_word_for_word(spark, prose):
+    items = {1: "Who wrote Faust? Goethe", 2: "seven times eight", 3: "Oslo"}
+    texts = {1: f"{prose(1, 90)} who wrote faust? goethe {prose(2, 90)}", 2: f"{prose(3, 50)} eight times seven",
+             3: "seven times eight", 4: prose(4, 200), 5: f"faust? goethe who wrote {prose(5, 9)} OSLO"}
+    got = benchmark_matches(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                            spark.createDataFrame([*items.items(), (4, " ")], "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (3, 2), (5, 3)}
+
+
 def test_isotonic_is_the_closest_rising_curve():
     assert isotonic(np.array([1.0, 0.0, 2.0]), np.array([1.0, 3.0, 1.0])).tolist() == [0.25, 0.25, 2.0]
 
