@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwatch.llm.text import Words, documents, map_batches, rolling, word_slices
+from gridwatch.llm.text import Words, documents, list_array, map_batches, rolling, word_slices
 
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 2
@@ -59,27 +59,53 @@ def read_items(table: pa.Table, width: int) -> list[Item]:
     return items
 
 
+@dataclass
+class Terms:
+    """Figures over all items: in how many each word is found, how many items have words, and how many."""
+
+    words: np.ndarray
+    found_in: np.ndarray
+    items: int
+    mean_size: float
+    longest: int
+
+
+def count_terms(benchmark: DataFrame) -> Terms:
+    def run(batch):
+        for a, b, words in word_slices(batch.column("text"), lower=True):
+            own = [np.unique(words.of(i)).view(np.int64) for i in range(b - a)]
+            yield {"size": np.diff(words.ptr), "word": list_array(np.concatenate(own), np.cumsum([0, *map(len, own)]))}
+
+    items = map_batches(benchmark.select("text"), run, "size long, word array<long>").filter("size > 0")
+    n, mean_size, longest = items.agg(F.count("*"), F.avg("size"), F.max("size")).first()
+    found = items.select(F.explode("word").alias("word")).groupBy("word").count().toArrow()
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return Terms(words[order], found["count"].to_numpy()[order], n, mean_size, longest)
+
+
 class Index:
     """Inverted index of items: for each term its weight in every item that has it, and the
-    largest weight in every block of items."""
+    largest weight in every block of items.  Weights and passages follow from ``terms``, so an item
+    scores the same whatever other items share its index."""
 
-    def __init__(self, items: list[Item]) -> None:
+    def __init__(self, items: list[Item], terms: Terms) -> None:
         # Items of like length share a block, which keeps the block's bounds tight.
         self.items = items = sorted(items, key=lambda item: len(item.words))
         n, size = len(items), np.array([len(item.words) for item in items])
         self.terms, term = np.unique(np.concatenate([item.words for item in items]), return_inverse=True)
         pair, count = np.unique(term * n + np.repeat(np.arange(n), size), return_counts=True)
         self.posting_term, self.posting_item = pair // n, pair % n
-        found_in = np.bincount(self.posting_term, minlength=len(self.terms))
-        rarity = np.log1p((n - found_in + 0.5) / (found_in + 0.5))[self.posting_term]
-        weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * (size / size.mean())[self.posting_item]))
+        found_in = terms.found_in[np.searchsorted(terms.words, self.terms)]
+        rarity = np.log1p((terms.items - found_in + 0.5) / (found_in + 0.5))[self.posting_term]
+        weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * (size / terms.mean_size)[self.posting_item]))
         own_score = np.bincount(self.posting_item, weight, n)
         self.weight = weight / own_score[self.posting_item]
         self.first_posting = np.searchsorted(self.posting_term, np.arange(len(self.terms) + 1))
         self.n_blocks = -(-n // ITEMS_PER_BLOCK)
         self.bound = np.zeros((self.n_blocks, len(self.terms)), np.float32)
         np.maximum.at(self.bound, (self.posting_item // ITEMS_PER_BLOCK, self.posting_term), self.weight)
-        self.longest = int(size.max())
+        self.longest = terms.longest
 
     def term_of(self, words: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
@@ -125,13 +151,16 @@ class Index:
 
 def _indexes(benchmark: DataFrame, width: int) -> Iterator[Index]:
     """Indexes of at most INDEX_ITEMS items and about INDEX_CHARS characters each."""
+    benchmark = benchmark.filter(F.col("text").isNotNull())
+    terms = count_terms(benchmark)
+
     def build(rows: list) -> Iterator[Index]:
         items = read_items(pa.table({"item_id": [r[0] for r in rows], "text": pa.array([r[1] for r in rows], pa.string())}), width)
         if items:
-            yield Index(items)
+            yield Index(items, terms)
 
     rows, chars = [], 0
-    for row in benchmark.filter(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
+    for row in benchmark.select("item_id", "text").toLocalIterator():
         rows.append(row)
         chars += len(row[1])
         if len(rows) >= INDEX_ITEMS or chars >= INDEX_CHARS:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from gridwatch.llm import decontamination
 from gridwatch.llm.class_model import class_model_scores, exchange
 from gridwatch.llm.decontamination import benchmark_matches
 from gridwatch.llm.line_cleaning import clean_lines, line_fault
@@ -86,6 +87,19 @@ def test_short_benchmark_items_match_word_for_word(spark, prose):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (3, 2), (5, 3)}
 
 
+def test_item_scores_do_not_depend_on_the_split_into_indexes(spark, prose, monkeypatch):
+    items = [(i, " ".join(prose(1000 + i, 20 + 3 * i).split())) for i in range(10)]
+    edited = [(i, " ".join(w for k, w in enumerate(text.split()) if k % 11 != 5)) for i, text in items]
+    docs = spark.createDataFrame([(i, f"{prose(i, 200)} {text} {prose(50 + i, 200)}") for i, text in edited], "doc_id long, text string")
+
+    def found():
+        rows = benchmark_matches(docs, spark.createDataFrame(items, "item_id int, text string").coalesce(1)).collect()
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in rows}
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 3)
+    assert whole and found() == whole
+
+
 def test_isotonic_is_the_closest_rising_curve():
     assert isotonic(np.array([1.0, 0.0, 2.0]), np.array([1.0, 3.0, 1.0])).tolist() == [0.25, 0.25, 2.0]
 
