@@ -16,6 +16,7 @@ from gridwatch.llm.quality import quality_scores
 from gridwatch.llm.repeated_lines import drop_repeated_lines
 from gridwatch.llm.repeated_passages import drop_repeated_passages
 from gridwatch.llm.text import id_remainder
+from gridwatch.llm.token_counts import count_tokens
 from gridwatch.llm.token_files import read_token_files, write_token_files
 from gridwatch.llm.toxicity import toxicity_scores
 from gridwatch.session import work_dir
@@ -89,3 +90,8 @@ def subword_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every text; a fifth of the ids is held out from the labels."""
     labels = read(spark, data_dir, "labels").filter(id_remainder(F.col("doc_id"), 5) != 0)
     return _with_fold(toxicity_scores(read(spark, data_dir, "documents"), labels), 5, 0)
+
+
+def token_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every text in tokens, and whether it exceeds a context of 1,024 tokens."""
+    return count_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), limit=1024)
