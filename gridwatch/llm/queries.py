@@ -13,6 +13,7 @@ from gridwatch.llm.line_cleaning import clean_lines
 from gridwatch.llm.near_duplicates import near_duplicates
 from gridwatch.llm.piece_bpe import piece_tokens
 from gridwatch.llm.quality import quality_scores
+from gridwatch.llm.ranked_search import ranked_search
 from gridwatch.llm.repeated_lines import drop_repeated_lines
 from gridwatch.llm.repeated_passages import drop_repeated_passages
 from gridwatch.llm.text import id_remainder
@@ -92,6 +93,11 @@ def subword_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fold(toxicity_scores(read(spark, data_dir, "documents"), labels), 5, 0)
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
+
+
 def token_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every text in tokens, and whether it exceeds a context of 1,024 tokens."""
     return count_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), limit=1024)
