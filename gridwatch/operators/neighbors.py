@@ -191,3 +191,9 @@ def radius_neighbors(assets: DataFrame, radius_m: float = C.WIDE_SEARCH_RADIUS_M
                        F.col("longitude").alias("p_lon"))
     pairs = radius_join(centres, points, radius_m)
     return nearest_two(_usable(pairs, min_distance_m))
+
+
+def with_scope(street: DataFrame, everywhere: DataFrame) -> DataFrame:
+    """Both neighbour tables in one, tagged by scope 'street' / 'global'."""
+    return (street.select(F.lit("street").alias("scope"), *NEIGHBOR_COLUMNS)
+            .unionByName(everywhere.select(F.lit("global").alias("scope"), *NEIGHBOR_COLUMNS)))

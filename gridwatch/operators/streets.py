@@ -22,8 +22,8 @@ def build_streets(assets: DataFrame) -> DataFrame:
     return number_in_order(names, ["street_name"], "street_id").select("street_id", "street_name")
 
 
-def register_streets(streets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Append unseen names to ``streets``, keeping existing ids.
+def new_streets(streets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The names that ``streets`` does not have yet, with their ids.
 
     ``candidates`` has (street_name lower case, first_seq): new names get ids
     after the current maximum in order of first_seq, then name.
@@ -33,7 +33,12 @@ def register_streets(streets: DataFrame, candidates: DataFrame) -> DataFrame:
            .join(streets.select("street_name"), "street_name", "left_anti"))
     top = streets.agg(F.max("street_id")).first()[0] or 0
     added = number_in_order(new, ["first_seq", "street_name"], "street_id", start=top + 1)
-    return streets.unionByName(added.select("street_id", "street_name"))
+    return added.select("street_id", "street_name")
+
+
+def register_streets(streets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``streets`` with the unseen names of ``candidates``, keeping existing ids."""
+    return streets.unionByName(new_streets(streets, candidates))
 
 
 def renumber_streets(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from gridwatch.operators.cdc import latest_by_key, upsert
 from gridwatch.operators.geocode import nearest_address
-from gridwatch.sources import feeds
 from gridwatch.session import work_dir
+from gridwatch.sources import feeds
+from gridwatch.sources.stored import replace_stored
 from gridwatch.sources.tables import read_table
-from gridwatch.streaming.store import BatchStore
 
 ASSET_COLUMNS = ["id", "latitude", "longitude", "installation_date", "commissioning_date",
                  "is_deleted", "last_modified_on", "street_name", "city_name", "country_name"]
@@ -21,16 +21,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def store_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str | None = None) -> BatchStore:
-    """Store ``tables`` together in ``folder`` and return the store to read them from.
+def stored_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where the stored table ``name`` lies: in ``folder``, else in a fresh folder below the checkpoint folder."""
+    return f"{(folder or work_dir(spark, 'tables')).rstrip('/')}/{name}"
 
-    Readers see all of them or none.  A rerun replaces what readers see and appends nothing.
-    Without a folder the tables go to a fresh one below the session's checkpoint folder.
-    """
-    store = BatchStore(spark, folder or work_dir(spark, "tables"))
-    version = store.last_batch_id() + 1
-    store.commit(version, {name: store.write(name, rows, version) for name, rows in tables.items()}, {})
-    return store
+
+def store_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Store ``rows`` as table ``name`` and read them back.  A rerun replaces what readers see."""
+    return replace_stored(rows, stored_path(rows.sparkSession, folder, name))
 
 
 def asset_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,7 +51,11 @@ def geocoded_winners(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     Columns: the registry columns plus seq.
     """
-    last = latest_by_key(records, "id", "seq")
+    return with_address(latest_by_key(records, "id", "seq"), gazetteer)
+
+
+def with_address(last: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """One record per asset id with the address at its position."""
     addr = nearest_address(last.select(F.col("id").alias("asset_id"), "latitude", "longitude"), gazetteer)
     return (last.join(addr.withColumnRenamed("asset_id", "id"), "id")
             .select(*ASSET_COLUMNS, "seq"))

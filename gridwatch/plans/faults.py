@@ -9,7 +9,7 @@ from gridwatch.functions.timeutil import ceil_hour, epoch_micros, hours_between
 from gridwatch.operators.cdc import upsert
 from gridwatch.operators.numbering import previous_value, quantiles, running_total
 from gridwatch.operators.streets import attach_street, build_streets
-from gridwatch.plans.common import asset_records, fault_records, store_tables, table, upserted_faults
+from gridwatch.plans.common import asset_records, fault_records, store_table, table, upserted_faults
 from gridwatch.plans.state import label_fault_changes
 from gridwatch.session import materialize
 
@@ -243,7 +243,7 @@ def unresolved_fault_warnings(spark: SparkSession, data_dir: str, folder: str |
     """One warning per valid fault change on an unknown or street-less asset, stored as ``fault_warnings``."""
     rec = fault_records(spark, data_dir).select("seq", F.col("id").alias("fault_id"), "asset_id")
     warnings = fault_warnings(rec, table(spark, data_dir, "asset_registry"))
-    return store_tables(spark, {"fault_warnings": warnings}, folder).snapshot("fault_warnings")
+    return store_table(warnings, "fault_warnings", folder)
 
 
 def fault_warnings(rec: DataFrame, assets: DataFrame) -> DataFrame:

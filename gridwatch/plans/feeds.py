@@ -7,51 +7,40 @@ from pyspark.sql import functions as F
 
 from gridwatch.functions import parsing as P
 from gridwatch.functions.timeutil import seconds_between
-from gridwatch.plans.common import asset_records, fault_records, store_tables, table
+from gridwatch.plans.common import asset_records, fault_records, store_table, table
 from gridwatch.sources import feeds
-from gridwatch.streaming.store import BatchStore
 
 
-def _store_asset_feed(spark: SparkSession, data_dir: str, folder: str | None) -> BatchStore:
-    return store_tables(spark, {"asset_records": asset_records(spark, data_dir),
-                                "asset_rejects": feeds.asset_feed_rejects(table(spark, data_dir, "asset_feed"))}, folder)
-
-
-def _store_fault_feed(spark: SparkSession, data_dir: str, folder: str | None) -> BatchStore:
-    return store_tables(spark, {"fault_records": fault_records(spark, data_dir),
-                                "fault_rejects": feeds.fault_feed_rejects(table(spark, data_dir, "fault_feed"))}, folder)
+def _stored_messages(spark: SparkSession, data_dir: str, feed: str, folder: str | None) -> DataFrame:
+    """Check every message of a feed once and store the outcome as one table."""
+    check = {"asset": feeds.check_asset_feed, "fault": feeds.check_fault_feed}[feed]
+    return store_table(check(table(spark, data_dir, f"{feed}_feed")), f"{feed}_messages", folder)
 
 
 def asset_feed_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed asset change records of the messages that pass validation.
 
-    Stored as ``asset_records`` in ``folder``, beside the rejected messages.
+    All messages are stored as ``asset_messages`` in ``folder``, rejects with the rule they break.
     """
-    return _store_asset_feed(spark, data_dir, folder).snapshot("asset_records")
+    return feeds.accepted(_stored_messages(spark, data_dir, "asset", folder))
 
 
 def asset_feed_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Asset messages that fail validation, with the first rule broken.
-
-    Stored as ``asset_rejects`` in ``folder``, beside the accepted records.
-    """
-    return _store_asset_feed(spark, data_dir, folder).snapshot("asset_rejects")
+    """Asset messages that fail validation, with the first rule broken; stored like the accepted ones."""
+    return feeds.rejected(_stored_messages(spark, data_dir, "asset", folder))
 
 
 def fault_feed_parse(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed fault change records of the messages that pass validation.
 
-    Stored as ``fault_records`` in ``folder``, beside the rejected messages.
+    All messages are stored as ``fault_messages`` in ``folder``, rejects with the rule they break.
     """
-    return _store_fault_feed(spark, data_dir, folder).snapshot("fault_records")
+    return feeds.accepted(_stored_messages(spark, data_dir, "fault", folder))
 
 
 def fault_feed_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Fault messages that fail validation, with the first rule broken.
-
-    Stored as ``fault_rejects`` in ``folder``, beside the accepted records.
-    """
-    return _store_fault_feed(spark, data_dir, folder).snapshot("fault_rejects")
+    """Fault messages that fail validation, with the first rule broken; stored like the accepted ones."""
+    return feeds.rejected(_stored_messages(spark, data_dir, "fault", folder))
 
 
 def _feed_counts(feed: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from gridwatch.functions.timeutil import epoch_micros
 from gridwatch.operators import groups as G
 from gridwatch.operators.geocode import nearest_address
 from gridwatch.operators.numbering import running_total
-from gridwatch.plans.common import asset_records, fault_records, store_tables, table
+from gridwatch.plans.common import asset_records, fault_records, store_table, table
 from gridwatch.plans.faults import FEED_PERIOD_END, FEED_PERIOD_START
 from gridwatch.plans.network import network_edges
 from gridwatch.session import materialize
@@ -48,7 +48,7 @@ def asset_history(spark: SparkSession, data_dir: str, folder: str | None = None)
         F.col("id").alias("asset_id"), F.row_number().over(in_order).alias("version"), *seen,
         F.when(F.col("seq") >= 0, F.col("seq")).alias("from_seq"), F.col("arrived_at").alias("valid_from"),
         F.lead("arrived_at").over(in_order).alias("valid_to"))
-    return store_tables(spark, {"asset_history": versions}, folder).snapshot("asset_history")
+    return store_table(versions, "asset_history", folder)
 
 
 def fault_street_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,38 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch.config import GEOCODE_MAX_M, MOVE_EPSILON_DEG
-from gridwatch.operators.cdc import first_seen, latest_by_key, previous_image
+from gridwatch.operators.cdc import first_seen, previous_image
 from gridwatch.operators.geocode import nearest_address
-from gridwatch.operators.streets import build_streets, register_streets
-from gridwatch.plans.common import (asset_records, fault_records, geocoded_winners, store_tables,
-                                    streets_of_records, table, upserted_assets, upserted_faults)
+from gridwatch.operators.streets import build_streets, new_streets
+from gridwatch.plans.common import (ASSET_COLUMNS, FAULT_COLUMNS, asset_records, fault_records, geocoded_winners, stored_path,
+                                    streets_of_records, table, with_address)
+from gridwatch.session import materialize
+from gridwatch.sources.stored import append_stored, merge_stored, read_stored, replace_stored
 
 
 def asset_raw_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Latest valid raw image per asset id, stored as ``raw_assets``; arrival order (seq) decides."""
-    latest = latest_by_key(asset_records(spark, data_dir), "id", "seq").select(
-        "id", "seq", "latitude", "longitude", "installation_date", "commissioning_date",
-        "is_deleted", "last_modified_on")
-    return store_tables(spark, {"raw_assets": latest}, folder).snapshot("raw_assets")
+    """Latest valid raw image per asset id; arrival order (seq) decides.
+
+    The images are merged into the table ``raw_assets`` of ``folder``, so a feed can be loaded in parts.
+    """
+    return merge_stored(asset_records(spark, data_dir), stored_path(spark, folder, "raw_assets")).select(
+        "id", "seq", "latitude", "longitude", "installation_date", "commissioning_date", "is_deleted", "last_modified_on")
 
 
 def asset_map_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The geocoded asset table brought up to date with the feed, stored as ``assets``."""
-    return store_tables(spark, {"assets": upserted_assets(spark, data_dir)}, folder).snapshot("assets")
+    """The geocoded asset table brought up to date with the feed.
+
+    Changes are merged into the table ``assets`` of ``folder``, which starts as the registry.  Only
+    assets that changed since the last merge are looked up in the gazetteer.
+    """
+    gazetteer = table(spark, data_dir, "gazetteer")
+    return merge_stored(asset_records(spark, data_dir), stored_path(spark, folder, "assets"),
+                        start=table(spark, data_dir, "asset_registry"),
+                        complete=lambda rows: with_address(rows, gazetteer)).select(ASSET_COLUMNS)
 
 
 def fault_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The faults table brought up to date with the feed, stored as ``faults``; closed faults stay."""
-    return store_tables(spark, {"faults": upserted_faults(spark, data_dir)}, folder).snapshot("faults")
+    """The faults table brought up to date with the feed; closed faults stay.
+
+    Changes are merged into the table ``faults`` of ``folder``, which starts as the registry.
+    """
+    return merge_stored(fault_records(spark, data_dir), stored_path(spark, folder, "faults"),
+                        start=table(spark, data_dir, "fault_registry")).select(FAULT_COLUMNS)
 
 
 def streets_register(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The street table after the feed, stored as ``streets``: new names follow the highest id."""
-    registry = table(spark, data_dir, "asset_registry")
+    """The street table after the feed: new names follow the highest id.
+
+    They are appended to the table ``streets`` of ``folder``, which starts with the streets of the
+    registry.  A stored street keeps its id and is never removed.
+    """
+    path = stored_path(spark, folder, "streets")
+    streets = read_stored(spark, path)
+    if streets is None:
+        streets = replace_stored(build_streets(table(spark, data_dir, "asset_registry")), path)
     records, gazetteer = asset_records(spark, data_dir), table(spark, data_dir, "gazetteer")
     used = geocoded_winners(records, gazetteer).select(F.lower("street_name").alias("street_name")).distinct()
-    streets = register_streets(build_streets(registry), used.join(streets_of_records(records, gazetteer), "street_name"))
-    return store_tables(spark, {"streets": streets}, folder).snapshot("streets")
+    added = new_streets(streets, used.join(streets_of_records(records, gazetteer), "street_name"))
+    return append_stored(materialize(added, "new-streets"), path)
 
 
 def asset_change_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from gridwatch.operators import neighbors as N
 from gridwatch.operators.numbering import quantiles
 from gridwatch.operators.spatial import box_join, radius_join, search_box
 from gridwatch.operators.streets import build_streets, street_key
-from gridwatch.plans.common import store_tables, table
-from gridwatch.session import materialize
-from gridwatch.streaming.assets import topology_rows
+from gridwatch.plans.common import store_table, table
+from gridwatch.session import materialize, work_dir
+
 
 def _registry(spark, data_dir) -> DataFrame:
     return table(spark, data_dir, "asset_registry")
@@ -41,10 +41,10 @@ def topology_bootstrap(spark: SparkSession, data_dir: str, folder: str | None =
     Stored in ``folder`` as ``streets``, ``street_neighbors`` and ``global_neighbors``.
     """
     reg = _registry(spark, data_dir)
-    streets = materialize(build_streets(reg), "streets")
-    store = store_tables(spark, {"streets": streets, "street_neighbors": N.street_neighbors(reg, streets),
-                                 "global_neighbors": N.global_neighbors(reg, streets)}, folder)
-    return topology_rows(store)
+    folder = folder or work_dir(spark, "topology")
+    streets = store_table(build_streets(reg), "streets", folder)
+    return N.with_scope(store_table(N.street_neighbors(reg, streets), "street_neighbors", folder),
+                        store_table(N.global_neighbors(reg, streets), "global_neighbors", folder))
 
 
 def asset_search_boxes(spark: SparkSession, data_dir: str, radius_m: float = C.SEARCH_RADIUS_M) -> DataFrame:

@@ -119,11 +119,27 @@ def fault_feed_rejects(feed: DataFrame) -> DataFrame:
                              .select("seq", "reason", "value"))
 
 
-def split_asset_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid records, rejects) of one asset feed read."""
-    return parse_asset_feed(feed), asset_feed_rejects(feed)
+def _with_verdict(feed: DataFrame, rules_of, record_of) -> DataFrame:
+    checked = _checked(feed, rules_of)
+    return distinct_messages(checked.select("seq", *record_of(F.col("_p")), "reason",
+                                            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")))
 
 
-def split_fault_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid records, rejects) of one fault feed read."""
-    return parse_fault_feed(feed), fault_feed_rejects(feed)
+def check_asset_feed(feed: DataFrame) -> DataFrame:
+    """All asset messages in one pass: typed fields, the first rule broken and, for rejects, the text."""
+    return _with_verdict(feed, _asset_rules, _asset_record)
+
+
+def check_fault_feed(feed: DataFrame) -> DataFrame:
+    """All fault messages in one pass: typed fields, the first rule broken and, for rejects, the text."""
+    return _with_verdict(feed, _fault_rules, _fault_record)
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The typed records of checked messages."""
+    return checked.filter(F.col("reason").isNull()).drop("reason", "value")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The checked messages that break a rule."""
+    return checked.filter(F.col("reason").isNotNull()).select("seq", "reason", "value")

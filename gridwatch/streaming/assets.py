@@ -89,6 +89,4 @@ def asset_stream(spark: SparkSession, feed: str | DataFrame, store_root: str, ch
 
 def topology_rows(store: BatchStore) -> DataFrame:
     """Both neighbour tables of the store tagged by scope."""
-    cols = N.NEIGHBOR_COLUMNS
-    return (store.snapshot("street_neighbors").select(F.lit("street").alias("scope"), *cols)
-            .unionByName(store.snapshot("global_neighbors").select(F.lit("global").alias("scope"), *cols)))
+    return N.with_scope(store.snapshot("street_neighbors"), store.snapshot("global_neighbors"))
