@@ -25,6 +25,17 @@ def network_edges(local: DataFrame, global_: DataFrame) -> DataFrame:
     return both.groupBy("src", "dst").agg(F.max("s").alias("in_street"), F.max("g").alias("in_global"))
 
 
+def street_edges(local: DataFrame, global_: DataFrame) -> DataFrame:
+    """The graph of every street: street_id, src < dst.
+
+    It holds the pairs of the street's own neighbour rows and of the global rows whose asset lies
+    on it, off-street assets included.
+    """
+    rows = local.unionByName(global_)
+    return (rows.select("street_id", "asset_id", F.explode(F.array("first_neighbor_id", "second_neighbor_id")).alias("n"))
+            .select("street_id", F.least("asset_id", "n").alias("src"), F.greatest("asset_id", "n").alias("dst")).distinct())
+
+
 def faulty_assets(faults: DataFrame) -> DataFrame:
     """Distinct (error_key, asset_id) with an open fault (closed_on null);
     null keys and assets are skipped, keys compare as exact text."""

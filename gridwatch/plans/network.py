@@ -50,17 +50,9 @@ def open_fault_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_fault_groups_street_scope(spark: SparkSession, data_dir: str,
                                    min_size: int = MIN_GROUP_SIZE) -> DataFrame:
-    """Fault groups when each street's own graph is used alone.
-
-    A street's graph holds the pairs of its street-neighbour rows and of the
-    global rows whose target lies on it (off-street assets included).
-    """
+    """Fault groups when each street's own graph is used alone."""
     _, _, local, glob = _topology(spark, data_dir)
-    rows = local.unionByName(glob)
-    pairs = (rows.select("street_id", "asset_id",
-                         F.explode(F.array("first_neighbor_id", "second_neighbor_id")).alias("n"))
-             .select("street_id", F.least("asset_id", "n").alias("src"), F.greatest("asset_id", "n").alias("dst"))
-             .distinct())
+    pairs = G.street_edges(local, glob)
     faulty = _faulty(spark, data_dir)
     fe = (pairs.join(faulty.withColumnRenamed("asset_id", "src"), "src")
           .join(faulty.withColumnRenamed("asset_id", "dst"), ["error_key", "dst"], "left_semi"))
