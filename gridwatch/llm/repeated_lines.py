@@ -2,7 +2,8 @@
 
 Every run of three consecutive lines (blank lines skipped) is hashed.  The first
 occurrence of a run, by document id and position, stays; later ones mark the lines they
-cover, overlapping runs merge, and marked lines are removed.
+cover, overlapping runs merge, and marked lines are removed.  A line that belongs to any first
+occurrence is never removed, so every passage of the corpus is still there once, in whole.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from gridwatch.session import materialize
 BLANK = " \t\x0b\x0c\r"
 
 
-def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, width: int = 3, drop_emptied: bool = False) -> DataFrame:
     """Return ``docs`` with repeated lines cut from ``text``.
 
     All columns are kept as they are; ``text`` changes, and so does ``n_chars`` where there
@@ -23,7 +24,8 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     the blanks at their ends.  Blank lines inside a removed passage go with it.
 
     Null texts stay null, and texts with fewer than ``width`` lines stay as they are.
-    A document whose lines all repeat earlier ones keeps its row with an empty text.
+    A document whose lines all repeat earlier ones keeps its row with an empty text, or is left out
+    with ``drop_emptied``; texts that were blank before stay in any case.
     Repeated rows with the same id and text count as one document.  Rows without an id
     come first in the order.
     """
@@ -44,9 +46,11 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     # Written out so that a passage shared by very many documents can be split in the join below.
     repeated = materialize(windows.groupBy("passage").agg(F.min(here).alias("origin"), F.count("*").alias("n"))
                            .filter("n > 1").drop("n"), "repeated-lines")
-    covered = (windows.join(repeated, "passage").filter(~here.eqNullSafe(F.col("origin")))
-               .select("id", "digest", F.explode(F.sequence("first", "last")).alias("at"))
-               .groupBy("id", "digest").agg(F.collect_set("at").alias("covered")))
+    covered = (windows.join(repeated, "passage")
+               .select("id", "digest", here.eqNullSafe(F.col("origin")).alias("stays"), F.explode(F.sequence("first", "last")).alias("at"))
+               .groupBy("id", "digest").agg(F.array_except(F.collect_set(F.when(~F.col("stays"), F.col("at"))),
+                                                           F.collect_set(F.when(F.col("stays"), F.col("at")))).alias("covered"))
+               .filter(F.size("covered") > 0))
 
     found = keyed.join(covered, doc_id.eqNullSafe(F.col("id")) & (digest == F.col("digest")), "left")
     split = found.select("row", "covered", F.split(text, "\n").alias("lines"))
@@ -56,4 +60,6 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
         F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n"))
     new = {"text": cleaned, "n_chars": F.when(F.col("covered").isNull(), F.col("row.n_chars")).otherwise(
         F.length(cleaned)).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": cleaned}
+    if drop_emptied:
+        kept = kept.filter(F.col("covered").isNull() | F.exists("kept", lambda i: F.trim(F.get("lines", i), F.lit(BLANK)) != ""))
     return kept.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

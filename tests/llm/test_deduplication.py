@@ -108,3 +108,30 @@ def test_repeated_lines_of_odd_rows(odd_documents, no_documents):
     assert got.columns == odd_documents.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, odd_documents.collect()))
     assert drop_repeated_lines(no_documents).count() == 0
+
+
+def _without_later_passages(docs: list[tuple], width: int = 3) -> dict:
+    """Every line of a later occurrence goes, unless it belongs to a first one."""
+    places = {}
+    for doc, text in sorted(docs):
+        lines = [(i, line.strip()) for i, line in enumerate(text.split("\n")) if line.strip()]
+        for run in (lines[at:at + width] for at in range(len(lines) - width + 1)):
+            places.setdefault(tuple(line for _, line in run), []).append((doc, range(run[0][0], run[-1][0] + 1)))
+    places = [found for found in places.values() if len(found) > 1]
+    stays = {(doc, i) for (doc, covered), *_ in places for i in covered}
+    goes = {(doc, i) for _, *later in places for doc, covered in later for i in covered} - stays
+    return {doc: "\n".join(line for i, line in enumerate(text.split("\n")) if (doc, i) not in goes) for doc, text in docs}
+
+
+def test_repeated_lines_equal_a_plain_version(spark):
+    rng = random.Random(5)
+    docs = [(1, "a\na\na\na\na"), (2, "x\ny\nx\ny\nx\ny"), (3, "p\nq\n\nr\ns"), (4, "new\np\nq\nr\ns"), (5, "p\nq\nr\ns")]
+    docs += [(i, "\n".join(rng.choice(["a", "b", " b ", "c", ""]) for _ in range(rng.randint(0, 12)))) for i in range(6, 60)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()}
+    expected = _without_later_passages(docs)
+    assert got == expected
+    assert (got[1], got[2], got[5]) == ("a\na\na", "x\ny\nx\ny", "")
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(frame, drop_emptied=True).collect()}
+    was_blank = {i for i, text in docs if not text.strip()}
+    assert kept == {i: text for i, text in expected.items() if text.strip() or i in was_blank}
