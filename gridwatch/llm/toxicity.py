@@ -16,18 +16,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwatch.llm.text import ASCII_LOWER, IS_SPACE, documents, map_batches, text_slices
+from gridwatch.llm.text import ASCII_LOWER, IS_SPACE, documents, list_array, map_batches, text_slices
+from gridwatch.session import materialize
 
 SIZES = (4, 6, 8)
 BUCKET_BITS = 20
 LEAST_TEXTS = 5
 LEAST_SIGNIFICANCE = 4.0
 SAMPLE_ROWS = 4000
-SAMPLE_TEXT_CHARS = 50_000
 
 
 def ngrams(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,47 +71,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -30, 30)))
 
 
-def _telling(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+def telling_buckets(with_it: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Buckets that clearly more texts of one class have than of the other.
 
     A text has far more n-grams than the sample has texts; with all of them the model
-    would learn its sample by heart.
+    would learn its sample by heart.  ``with_it[label]`` is the number of texts that have each bucket
+    and ``texts[label]`` the number of all.
     """
-    def texts_with(label: int) -> np.ndarray:
-        found = [bucket for (bucket, _), y in zip(rows, labels) if y == label]
-        return np.bincount(np.concatenate(found), minlength=1 << BUCKET_BITS)
+    total = with_it.sum(0)
+    share = total / texts.sum()
+    spread = np.sqrt(share * (1 - share) * (1 / texts).sum()) + 1e-12
+    return (total >= LEAST_TEXTS) & (np.abs(with_it[1] / texts[1] - with_it[0] / texts[0]) >= LEAST_SIGNIFICANCE * spread)
 
-    clean, toxic = texts_with(0), texts_with(1)
-    n_toxic = int(labels.sum())
-    n_clean = len(labels) - n_toxic
-    share = (clean + toxic) / len(labels)
-    spread = np.sqrt(share * (1 - share) * (1 / n_clean + 1 / n_toxic)) + 1e-12
-    return (clean + toxic >= LEAST_TEXTS) & (np.abs(toxic / n_toxic - clean / n_clean) >= LEAST_SIGNIFICANCE * spread)
 
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, share: float, dims: int = 4, epochs: int = 25,
+        rate: float = 0.5, batch: int = 64, seed: int = 3) -> ToxicityModel:
+    """Train embeddings and softmax jointly with Adagrad.
 
-def fit(texts: pa.Array, labels: np.ndarray, dims: int = 4, epochs: int = 25, rate: float = 0.5,
-        batch: int = 64, seed: int = 3) -> ToxicityModel:
-    """Train embeddings and softmax jointly with Adagrad on padded texts.
-
-    Without examples of both classes the score is the share of label 1 (0 if there is none).
+    ``rows`` has (buckets, their shares of the text's n-grams) of each text.  ``share`` is the share of label 1
+    among all labels; the sample may hold more of it, which the bias makes up for.
     """
-    share = labels.mean() if len(labels) else 0.0
-    if share in (0.0, 1.0):
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 30.0 if share else -30.0)
-    rows = []  # (bucket, share of the text's n-grams) of each text
-    for _, _, data, offsets in text_slices(texts):
-        found = [(np.searchsorted(place, offsets), bucket) for place, bucket in ngrams(data)]
-        for i in range(len(offsets) - 1):
-            bucket, count = np.unique(np.concatenate([b[at[i]:at[i + 1]] for at, b in found]), return_counts=True)
-            rows.append((bucket, (count / max(1, count.sum())).astype(np.float32)))
-    telling = _telling(rows, labels)
-    rows = [(bucket[telling[bucket]], part[telling[bucket]]) for bucket, part in rows]
-    size = len(telling)
+    sampled = labels.mean()
+    size = 1 << BUCKET_BITS
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (size, dims)).astype(np.float32)
-    embedding[~telling] = 0
+    unused = np.ones(size, bool)
+    unused[np.concatenate([bucket for bucket, _ in rows])] = False
+    embedding[unused] = 0
     softmax = rng.normal(0, 0.5, (dims, 2)).astype(np.float32)
-    bias = np.log([1 - share, share]).astype(np.float32)
+    bias = np.log([1 - sampled, sampled]).astype(np.float32)
     seen_embedding, seen_softmax = np.full((size, dims), 1e-8, np.float32), np.full((dims, 2), 1e-8, np.float32)
     truth = np.eye(2, dtype=np.float32)[labels.astype(int)]
     for epoch in range(epochs):
@@ -136,21 +123,59 @@ def fit(texts: pa.Array, labels: np.ndarray, dims: int = 4, epochs: int = 25, ra
             softmax -= rate * 0.2 * step / np.sqrt(seen_softmax)
             bias -= 0.02 * error.mean(0)
     direction = softmax[:, 1] - softmax[:, 0]
-    return ToxicityModel(embedding @ direction, float(bias[1] - bias[0]))
+    odds = np.log(share / (1 - share)) - np.log(sampled / (1 - sampled))
+    return ToxicityModel(embedding @ direction, float(bias[1] - bias[0] + odds))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> pa.Table:
-    """At most ``rows`` labelled texts, chosen by a hash of their id.
+def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Fit a model on at most ``rows`` labelled texts, half of each class where there are as many.
 
-    Only this sample reaches the driver, and texts over SAMPLE_TEXT_CHARS characters are
-    left out of it, so its size has a bound whatever the tables hold.
+    The texts, however long, are read in Spark tasks.  The driver gets one count for each bucket and class, then
+    each text's telling buckets, so its memory has a bound.  Without examples of both classes
+    the score is the share of label 1 (0 if there is none).
     """
-    chosen = (labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return (docs.filter(F.length("text") <= SAMPLE_TEXT_CHARS).join(F.broadcast(chosen), "doc_id")
-            .dropDuplicates(["doc_id"]).orderBy("doc_id")
-            .select(_padded(F.col("text")).alias("text"), "toxic").toArrow())
+    spark = docs.sparkSession
+    known = (labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if len(counts) < 2:
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 30.0 if 1 in counts else -30.0)
+    rare = min(counts, key=counts.get)
+    wanted = {rare: min(counts[rare], rows // 2)}
+    wanted[1 - rare] = rows - wanted[rare]
+    in_order = [known.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in wanted.items()]
+    chosen = in_order[0].unionByName(in_order[1])
+    texts = docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "toxic", _padded(F.col("text")).alias("text"))
+
+    def count(batch):
+        for a, b, data, offsets in text_slices(batch.column("text")):
+            found = [(np.searchsorted(place, offsets), bucket) for place, bucket in ngrams(data)]
+            own = [np.unique(np.concatenate([bucket[at[i]:at[i + 1]] for at, bucket in found]), return_counts=True) for i in range(b - a)]
+            ptr = np.cumsum([0, *[len(bucket) for bucket, _ in own]])
+            yield {"doc_id": batch.column("doc_id").slice(a, b - a), "toxic": batch.column("toxic").slice(a, b - a),
+                   "bucket": list_array(np.concatenate([bucket for bucket, _ in own]), ptr),
+                   "part": list_array(np.concatenate([n / max(1, n.sum()) for _, n in own]).astype(np.float32), ptr)}
+
+    grams = materialize(map_batches(texts, count, "doc_id long, toxic int, bucket array<int>, part array<float>"), "toxicity-sample")
+    with_it, n_texts = np.zeros((2, 1 << BUCKET_BITS)), np.zeros(2)
+    for r in grams.groupBy("toxic").count().collect():
+        n_texts[r["toxic"]] = r["count"]
+    if not n_texts.all():  # labels without texts
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 30.0 if n_texts[1] else -30.0)
+    counted = grams.select("toxic", F.explode("bucket").alias("bucket")).groupBy("toxic", "bucket").count().toArrow()
+    with_it[counted["toxic"].to_numpy(), counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    telling = spark.sparkContext.broadcast(telling_buckets(with_it, n_texts))
+
+    def keep(batch):
+        bucket, ends = batch.column("bucket").flatten().to_numpy(), np.cumsum([0, *batch.column("bucket").value_lengths().to_pylist()])
+        kept = telling.value[bucket]
+        ptr = np.concatenate([[0], np.cumsum(kept)])[ends]
+        yield {"doc_id": batch.column("doc_id"), "toxic": batch.column("toxic"), "bucket": list_array(bucket[kept], ptr),
+               "part": list_array(batch.column("part").flatten().to_numpy()[kept], ptr)}
+
+    sample = map_batches(grams, keep, "doc_id long, toxic int, bucket array<int>, part array<float>").orderBy("doc_id").toArrow()
+    pairs = [(b.values.to_numpy(), p.values.to_numpy()) for b, p in zip(sample["bucket"], sample["part"])]
+    return fit(pairs, sample["toxic"].to_numpy(), counts[1] / (counts[0] + counts[1]))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -162,9 +187,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score of a text without n-grams.
     """
     docs = documents(docs)
-    sample = labelled_sample(docs, labels)
-    model = docs.sparkSession.sparkContext.broadcast(
-        fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy()))
+    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
 
     def run(batch):
         for a, b, data, offsets in text_slices(batch.column("text")):

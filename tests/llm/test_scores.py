@@ -138,3 +138,19 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents):
         assert len(score(odd_documents).collect()) == 10
         assert score(no_documents).collect() == []
     assert benchmark_matches(odd_documents, items).count() == 0
+
+
+def test_toxicity_learns_from_rare_and_from_long_texts(spark, prose):
+    """Made-up insults in one text of 200, and in labelled texts of 60,000 characters only."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(2400):
+        words = prose(i, 40).split()
+        toxic = i % 200 == 0
+        for _ in range(5 if toxic else 0):
+            words.insert(rng.randrange(len(words)), "zugrab" + rng.choice(["ox", "olim", "ered"]))
+        rows.append((i, " ".join(words * 180 if toxic and i < 2000 else words), int(toxic)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    assert max(len(t) for _, t, _ in rows) > 50_000
+    scored = toxicity_scores(df.drop("toxic"), df.filter("doc_id < 2000").drop("text")).filter("doc_id >= 2000").collect()
+    assert {r.doc_id for r in scored if r.score >= 0.5} == {2000, 2200}
