@@ -25,8 +25,9 @@ from gridwatch.llm.text import map_batches
 from gridwatch.session import materialize
 
 LEAST_BLOCKS = 64
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 20  # a block has up to twice as many, whatever the size of the corpus
 TASK_TOKENS = 1 << 21
+CHOOSE_WORDS = 4096
 PART = "block int, kind string, data binary"
 BLOCK = "block int, words binary, after binary, before binary"
 PART_ARROW = pa.schema({"block": pa.int32(), "kind": pa.string(), "data": pa.binary()})
@@ -197,13 +198,13 @@ def label_pairs(blocks: DataFrame, labels, size: int) -> np.ndarray:
     target = to_arrow_schema(StructType.fromDDL("pair int, n long"))
 
     def run(batches):
-        total = np.zeros(size * size)
+        total = np.zeros(size * size, np.int64)
         for batch in batches:
             for block, data in _rows(batch, "after"):
                 at, after, n = unpack([data], 3).view(np.int64)
-                total += np.bincount(labels.value[block][at].astype(np.int64) * size + label_of(labels.value, after), n, size * size)
+                np.add.at(total, labels.value[block][at].astype(np.int64) * size + label_of(labels.value, after), n)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen].astype(np.int64))], schema=target)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], schema=target)
 
     counted = blocks.select("block", "after").mapInArrow(run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * size, np.int64)
@@ -243,13 +244,19 @@ def learn_classes(blocks: DataFrame, labels: np.ndarray, classes: int, rounds: i
     table = label_pairs(blocks, shared, size)
     for _ in range(rounds):
         def choose(batch, shared=shared, table=table):
-            for block, *sides in _rows(batch, "after", "before"):
-                near = []
-                for data in sides:
-                    at, other, n = unpack([data], 3).view(np.int64)
-                    words = int(at[-1]) + 1
-                    near.append(np.bincount(at * size + label_of(shared.value, other), n, words * size).reshape(words, size))
-                yield block, best_classes(*near, shared.value[block, :words].astype(np.int64), table)
+            for i in range(len(batch)):  # one block at a time, and some of its words at a time
+                (block, *data), = _rows(batch.slice(i, 1), "after", "before")
+                sides = [unpack([side], 3).view(np.int64) for side in data]
+                own = shared.value[block, :int(sides[0][0][-1]) + 1].astype(np.int64)
+                best = np.empty_like(own)
+                for first in range(0, len(own), CHOOSE_WORDS):
+                    some, near = own[first:first + CHOOSE_WORDS], []
+                    for at, other, n in sides:
+                        a, b = np.searchsorted(at, [first, first + len(some)])
+                        cell = (at[a:b] - first) * size + label_of(shared.value, other[a:b])
+                        near.append(np.bincount(cell, n[a:b], len(some) * size).reshape(len(some), size))
+                    best[first:first + len(some)] = best_classes(*near, some, table)
+                yield block, best
 
         found = word_labels(blocks.drop("words"), choose, np.uint8)
         moved = np.count_nonzero(found != labels)
