@@ -30,7 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_repeated_lines(docs)
+    """Cut repeated passages.  Documents with nothing else go; null and blank texts stay as they are."""
+    return drop_repeated_lines(docs, drop_emptied=True)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
