@@ -25,8 +25,8 @@ from gridwatch.llm.text import map_batches
 from gridwatch.session import materialize
 
 LEAST_BLOCKS = 64
-BLOCK_TOKENS = 1 << 20  # a block has up to twice as many, whatever the size of the corpus
-TASK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 19  # a block has up to twice as many, whatever the size of the corpus
+TASK_TOKENS = 1 << 20
 CHOOSE_WORDS = 4096
 PART = "block int, kind string, data binary"
 BLOCK = "block int, words binary, after binary, before binary"
