@@ -81,19 +81,16 @@ def trie_nodes(words: DataFrame, text: str) -> DataFrame:
 def _near_words(words: DataFrame) -> DataFrame:
     """(id, n_near, best): how many words are near and the most frequent of them, for words that have one.
 
-    ``words`` has id, word, n, ahead and behind, the nodes of both tries.
+    ``words`` has id, word, n, ahead and behind, the nodes of both tries from the root on.
     """
-    size = F.size("ahead")
-    ahead, behind = F.concat(F.array(F.lit(0)), "ahead"), F.concat(F.array(F.lit(0)), "behind")
-    at = F.sequence(F.lit(0), size)
+    size = F.size("ahead") - 1
     # The pairs of the cut word, and of the word without each character.  Any character of a run of
     # equal ones leaves the same rest, so only the last one is compared with whole words.
-    cut = F.zip_with(ahead, F.reverse(behind), lambda a, b: F.struct(a.alias("a"), b.alias("b"), F.lit(0).alias("kind")))
+    cut = F.zip_with("ahead", F.reverse("behind"), lambda a, b: F.struct(a.alias("a"), b.alias("b"), F.lit(0).alias("kind")))
     last_of_run = lambda i: F.substring("word", i + 1, F.lit(1)) != F.substring("word", i + 2, F.lit(1))
-    skip = F.transform(F.slice(at, F.lit(1), size), lambda i: F.struct(
-        F.get("from", i).alias("a"), F.get("to", size - 1 - i).alias("b"), F.when(last_of_run(i), 2).otherwise(1).alias("kind")))
-    pairs = (words.withColumn("from", ahead).withColumn("to", behind)
-             .select("id", "n", F.explode(F.concat(cut, skip)).alias("pair")).select("id", "n", "pair.*"))
+    skip = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.struct(
+        F.get("ahead", i).alias("a"), F.get("behind", size - 1 - i).alias("b"), F.when(last_of_run(i), 2).otherwise(1).alias("kind")))
+    pairs = words.select("id", "n", F.explode(F.concat(cut, skip)).alias("pair")).select("id", "n", "pair.*")
 
     met = pairs.groupBy("a", "b").agg(F.collect_list(F.struct("n", (-F.col("id")).alias("order"), "kind")).alias("met"))
     # Two words that skip a letter, or a cut word and one that skips the last of a run.
@@ -134,7 +131,8 @@ def spelling_variants(words: DataFrame, least_length: int = 7, least_count: int
     behind = trie_nodes(counted.select(F.reverse("word").alias("drow")), "drow")
     numbered = materialize(
         counted.join(ahead, "word").join(behind.select(F.reverse("drow").alias("word"), F.col("nodes").alias("behind")), "word")
-        .withColumn("id", F.element_at("ahead", -1)), "spelling-words")
+        .select("word", "n", F.element_at("ahead", -1).alias("id"), *[F.concat(F.array(F.lit(0).cast("bigint")), side).alias(side)
+                                                                      for side in ("ahead", "behind")]), "spelling-words")
 
     own = numbered.select("id", "word", "n")
     scored = materialize(own.join(_near_words(numbered), "id", "left").select(
