@@ -2,7 +2,8 @@
 
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al. ("Connected Components in MapReduce and Beyond", SoCC 2014).
-Every round is a handful of joins and partial aggregates; the edge set is
+Before the first round every task shrinks its own edges to a spanning forest,
+so that long chains are mostly gone and small graphs need no round.  Every round is a handful of joins and partial aggregates; the edge set is
 written to the shared checkpoint folder after each round so the lineage
 stays short, and the loop ends when the edges form stars around each
 component's smallest node.  Nothing is collected on the driver except the
@@ -11,6 +12,9 @@ single convergence flag.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ from gridwatch.session import materialize, work_dir
 
 MAX_ROUNDS = 200
 
+# A task holds this many edges at a time while it shrinks them to a forest.
+FOREST_EDGES = 1 << 18
+
 
 def undirected(edges: DataFrame, keys: list[str], src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge as (keys..., u, v), self-loops dropped."""
@@ -51,8 +58,55 @@ def _is_star_forest(e: DataFrame, keys: list[str]) -> bool:
     return bad.isEmpty()
 
 
+def _hashable(column: pa.Array) -> list:
+    """Values of an Arrow column, structs as tuples."""
+    if pa.types.is_struct(column.type):
+        return list(zip(*(_hashable(field) for field in column.flatten())))
+    return column.to_pylist()
+
+
+def _spanning_forest(edges: DataFrame, most_edges: int) -> DataFrame:
+    """Fewer edges (keys..., child, parent) that connect the same nodes.
+
+    Each task links every node to the smallest one it reaches over ``most_edges`` edges of the task at a time.
+    """
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[tuple, tuple] = {}
+
+        def top(node: tuple) -> tuple:
+            root = node
+            while (up := above.setdefault(root, root)) != root:
+                root = up
+            while node != root:
+                above[node], node = root, above[node]
+            return root
+
+        def forest(schema: pa.Schema) -> pa.RecordBatch:
+            rows = [(*node, top(node)[-1]) for node in list(above) if above[node] != node]
+            above.clear()
+            columns = zip(*rows) if rows else [()] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        seen, schema = 0, None
+        for batch in batches:
+            schema = batch.schema
+            *graph, children, parents = (_hashable(column) for column in batch.columns)
+            for *key, child, parent in zip(*graph, children, parents):
+                a, b = top((*key, child)), top((*key, parent))
+                if a != b:
+                    above[max(a, b)] = min(a, b)
+            seen += batch.num_rows
+            if seen >= most_edges:
+                yield forest(schema)
+                seen = 0
+        if above:
+            yield forest(schema)
+
+    return edges.mapInArrow(shrink, edges.schema)
+
+
 def connected_components(edges: DataFrame, keys: list[str] | None = None, src: str = "src",
-                         dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         dst: str = "dst", max_rounds: int = MAX_ROUNDS, forest_edges: int = FOREST_EDGES) -> DataFrame:
     """Label every node that has an edge with the smallest node of its component.
 
     ``edges`` holds (keys..., src, dst); ``keys`` split the graph into
@@ -61,12 +115,14 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, src: s
     """
     keys = list(keys or [])
     e = (edges.select(*keys, F.greatest(src, dst).alias("child"), F.least(src, dst).alias("parent"))
-         .filter(F.col("child") != F.col("parent")).distinct())
-    e = materialize(e, "components")
+         .filter(F.col("child") != F.col("parent")))
+    e = materialize(_spanning_forest(e, forest_edges), "components")
+    # Neighbours often have close ids, so ranges of ids bring the pieces of a chain together.
+    e = materialize(_spanning_forest(e.repartitionByRange(*keys, "parent", "child"), forest_edges), "components")
     for _ in range(max_rounds):
-        e = materialize(_small_star(_large_star(e, keys), keys), "components")
         if _is_star_forest(e, keys):
             break
+        e = materialize(_small_star(_large_star(e, keys), keys), "components")
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labelled = e.select(*keys, F.col("child").alias("node"), F.col("parent").alias("component"))

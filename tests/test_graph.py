@@ -21,6 +21,19 @@ def test_components_of_long_chain_and_cycles(spark):
     assert len(got) == 400 + 3 + 50 + 2
 
 
+def test_components_when_tasks_hold_few_edges(spark):
+    """Nodes are structs, chains run through shuffled ids, and no task sees a whole component."""
+    rnd = random.Random(3)
+    order = rnd.sample(range(3000), 3000)
+    chains = {"w": order[:1500], "x": order[1500:2900], "y": order[2900:]}
+    rows = [(k, (a, 1), (b, 1)) for k, ids in chains.items() for a, b in zip(ids, ids[1:])]
+    rnd.shuffle(rows)
+    node = "struct<asset_id: bigint, ep: bigint>"
+    edges = spark.createDataFrame(rows + rows[:100], f"g string, src {node}, dst {node}")
+    got = {(r.g, r.node.asset_id): r.component.asset_id for r in connected_components(edges, ["g"], forest_edges=64).collect()}
+    assert got == {(k, i): min(ids) for k, ids in chains.items() for i in ids}
+
+
 def test_nearest_sources_equals_python_bfs(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(10, 100), (100, 101), (200, 201)]
     sources = [1, 30, 101]
