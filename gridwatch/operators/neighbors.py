@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridwatch import config as C
 from gridwatch.functions.geo import haversine_m, tie_distance
-from gridwatch.operators.spatial import box_join, radius_join
+from gridwatch.operators.spatial import box_counts, box_join, radius_join, search_box
 from gridwatch.operators.streets import street_key
 from gridwatch.session import materialize
 
@@ -135,34 +135,54 @@ def global_targets(assets: DataFrame, streets: DataFrame) -> DataFrame:
             .drop("street_key"))
 
 
+def candidates(assets: DataFrame) -> DataFrame:
+    """Live assets as search candidates: cand_id, p_lat, p_lon."""
+    return live(assets).select(F.col("id").alias("cand_id"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+
+
+def search_radius(targets: DataFrame, assets: DataFrame, radius_m: float = C.SEARCH_RADIUS_M,
+                  wide_radius_m: float = C.WIDE_SEARCH_RADIUS_M, min_assets: int = C.MIN_ASSETS_PER_SEARCH) -> DataFrame:
+    """Which box each target's search uses.
+
+    Columns: asset_id, n_narrow and n_wide (live assets in either box), radius_m (null when both hold too few).
+    """
+    centres = targets.select("asset_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+    points = candidates(assets)
+    narrow = box_counts(centres, points, radius_m).withColumnRenamed("n_in_box", "n_narrow")
+    wide = box_counts(centres, points, wide_radius_m).withColumnRenamed("n_in_box", "n_wide")
+    radius = (F.when(F.col("n_narrow") >= min_assets, F.lit(int(radius_m)))
+              .when(F.col("n_wide") >= min_assets, F.lit(int(wide_radius_m))))
+    at = ["c_lat", "c_lon"]
+    return centres.join(narrow, at).join(wide, at).select("asset_id", "n_narrow", "n_wide", radius.alias("radius_m"))
+
+
 def box_candidates(targets: DataFrame, assets: DataFrame,
                    radius_m: float = C.SEARCH_RADIUS_M,
                    wide_radius_m: float = C.WIDE_SEARCH_RADIUS_M,
                    min_assets: int = C.MIN_ASSETS_PER_SEARCH) -> DataFrame:
-    """Live assets in each target's adaptive search box.
+    """Neighbour candidates in the box that each target's search uses: asset_id, cand_id, distance_m.
 
-    One grid join on the wide box; the narrow box is a sub-box of it, so both
-    counts come from the same pairs.  Columns: asset_id, cand_id, distance_m,
-    n150, n300, radius_m (null when the target is dropped).
+    One grid join on the wide box; the narrow box is a sub-box of it.  Assets at one position are equally
+    far, so its lowest ids stand for all of them: as many as an asset has neighbours, and one in case the
+    target itself is there.  The first carries the number of assets at the position.
     """
     centres = targets.select("asset_id", F.col("latitude").alias("c_lat"),
                              F.col("longitude").alias("c_lon"))
-    points = live(assets).select(F.col("id").alias("cand_id"), F.col("latitude").alias("p_lat"),
-                                 F.col("longitude").alias("p_lon"))
-    pairs = box_join(centres, points, wide_radius_m)
-    from gridwatch.operators.spatial import search_box
+    points, at = candidates(assets), ["p_lat", "p_lon"]
+    lowest = (points.withColumn("_rank", F.row_number().over(Window.partitionBy(*at).orderBy("cand_id")))
+              .filter(F.col("_rank") <= C.NEIGHBORS_PER_ASSET + 1))
+    counted = lowest.join(points.groupBy(*at).agg(F.count(F.lit(1)).alias("_n")), at)
+    counted = counted.withColumn("_n", F.when(F.col("_rank") == 1, F.col("_n")).otherwise(0)).drop("_rank")
+    pairs = box_join(centres, counted, wide_radius_m)
     narrow = search_box(F.col("c_lat"), F.col("c_lon"), radius_m)
     in_narrow = (F.col("p_lat").between(narrow["min_latitude"], narrow["max_latitude"])
                  & F.col("p_lon").between(narrow["min_longitude"], narrow["max_longitude"]))
     w = Window.partitionBy("asset_id")
     pairs = (pairs.withColumn("_in_narrow", in_narrow)
-             .withColumn("n150", F.sum(F.col("_in_narrow").cast("long")).over(w))
-             .withColumn("n300", F.count(F.lit(1)).over(w)))
-    radius = (F.when(F.col("n150") >= min_assets, F.lit(int(radius_m)))
-              .when(F.col("n300") >= min_assets, F.lit(int(wide_radius_m))))
-    return (pairs.withColumn("radius_m", radius)
-            .withColumn("distance_m", haversine_m("c_lat", "c_lon", "p_lat", "p_lon"))
-            .select("asset_id", "cand_id", "distance_m", "_in_narrow", "n150", "n300", "radius_m"))
+             .withColumn("_n_narrow", F.sum(F.when(F.col("_in_narrow"), F.col("_n")).otherwise(0)).over(w))
+             .withColumn("_n_wide", F.sum("_n").over(w)))
+    return (pairs.filter(F.when(F.col("_n_narrow") >= min_assets, F.col("_in_narrow")).otherwise(F.col("_n_wide") >= min_assets))
+            .select("asset_id", "cand_id", haversine_m("c_lat", "c_lon", "p_lat", "p_lon").alias("distance_m")))
 
 
 def global_neighbors(assets: DataFrame, streets: DataFrame,
@@ -174,9 +194,7 @@ def global_neighbors(assets: DataFrame, streets: DataFrame,
     tgt = global_targets(assets, streets)
     if targets is not None:
         tgt = tgt.join(targets.select("asset_id"), "asset_id", "left_semi")
-    cands = box_candidates(tgt, assets)
-    chosen = cands.filter(((F.col("radius_m") == 150) & F.col("_in_narrow")) | (F.col("radius_m") == 300))
-    near = nearest_two(_usable(chosen, min_distance_m))
+    near = nearest_two(_usable(box_candidates(tgt, assets), min_distance_m))
     return (near.join(tgt, "asset_id").select(*NEIGHBOR_COLUMNS))
 
 
@@ -187,9 +205,7 @@ def radius_neighbors(assets: DataFrame, radius_m: float = C.WIDE_SEARCH_RADIUS_M
     lv = live(assets)
     centres = lv.filter(F.col("street_name") != "").select(
         F.col("id").alias("asset_id"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
-    points = lv.select(F.col("id").alias("cand_id"), F.col("latitude").alias("p_lat"),
-                       F.col("longitude").alias("p_lon"))
-    pairs = radius_join(centres, points, radius_m)
+    pairs = radius_join(centres, candidates(assets), radius_m)
     return nearest_two(_usable(pairs, min_distance_m))
 
 

@@ -90,6 +90,32 @@ def box_join(centres: DataFrame, points: DataFrame, radius_m: float,
     return joined.filter(inside).drop("_cell_lat", "_cell_lon")
 
 
+def box_counts(centres: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """Count the points in the box around every position of ``centres``: (c_lat, c_lon, n_in_box).
+
+    Points are counted per position first.  A grid cell wholly inside a box adds its total; only cells
+    that a border crosses are compared position by position.  Crowded places form no pairs.
+    """
+    cell = cell_size_deg(radius_m) / 4
+    box = search_box(F.col("c_lat"), F.col("c_lon"), radius_m)
+    c = centres.select("c_lat", "c_lon").distinct().select("*", *[v.alias(k) for k, v in box.items()])
+
+    def within(axis: str, cell_col: str) -> Column:
+        return (F.col(cell_col) > _cell(F.col(f"min_{axis}"), cell)) & (F.col(cell_col) < _cell(F.col(f"max_{axis}"), cell))
+
+    c = (_explode_cells(c, {k: F.col(k) for k in box}, cell)
+         .withColumn("_whole", within("latitude", "_cell_lat") & within("longitude", "_cell_lon")))
+    cells = ["_cell_lat", "_cell_lon"]
+    at = (points.groupBy("p_lat", "p_lon").agg(F.count(F.lit(1)).alias("_n"))
+          .select("*", _cell(F.col("p_lat"), cell).alias(cells[0]), _cell(F.col("p_lon"), cell).alias(cells[1])))
+    whole = at.groupBy(*cells).agg(F.sum("_n").alias("_n")).withColumn("_whole", F.lit(True))
+    counted = at.withColumn("_whole", F.lit(False)).unionByName(whole, allowMissingColumns=True)
+    inside = (F.col("p_lat").between(F.col("min_latitude"), F.col("max_latitude"))
+              & F.col("p_lon").between(F.col("min_longitude"), F.col("max_longitude")))
+    return (c.join(counted, [*cells, "_whole"]).filter(F.col("_whole") | inside)
+            .groupBy("c_lat", "c_lon").agg(F.sum("_n").alias("n_in_box")))
+
+
 def radius_join(centres: DataFrame, points: DataFrame, radius_m: float,
                 on: list[str] | None = None, cell_deg: float | None = None) -> DataFrame:
     """Pairs within ``radius_m`` metres (haversine), with ``distance_m``."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridwatch import config as C
 from gridwatch.operators import neighbors as N
 from gridwatch.operators.numbering import quantiles
-from gridwatch.operators.spatial import box_join, radius_join, search_box
+from gridwatch.operators.spatial import box_counts, radius_join, search_box
 from gridwatch.operators.streets import build_streets, street_key
 from gridwatch.plans.common import store_table, table
 from gridwatch.session import materialize, work_dir
@@ -55,27 +55,17 @@ def asset_search_boxes(spark: SparkSession, data_dir: str, radius_m: float = C.S
                      ("min_latitude", "max_latitude", "min_longitude", "max_longitude")])
 
 
-def box_counts(assets: DataFrame, radius_m: float) -> DataFrame:
-    lv = N.live(assets)
-    centres = lv.select(F.col("id").alias("asset_id"), F.col("latitude").alias("c_lat"),
-                        F.col("longitude").alias("c_lon"))
-    points = lv.select(F.col("id").alias("cand_id"), F.col("latitude").alias("p_lat"),
-                       F.col("longitude").alias("p_lon"))
-    return box_join(centres, points, radius_m).groupBy("asset_id").agg(F.count(F.lit(1)).alias("n_in_box"))
-
-
 def box_asset_counts(spark: SparkSession, data_dir: str, radius_m: float = C.SEARCH_RADIUS_M) -> DataFrame:
     """Live assets inside each live asset's search box, itself included."""
-    return box_counts(_registry(spark, data_dir), radius_m)
+    reg = _registry(spark, data_dir)
+    centres = N.live(reg).select(F.col("id").alias("asset_id"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+    return centres.join(box_counts(centres, N.candidates(reg), radius_m), ["c_lat", "c_lon"]).select("asset_id", "n_in_box")
 
 
 def _adaptive(reg: DataFrame) -> DataFrame:
     streets = build_streets(reg)
     targets = N.global_targets(reg, streets)
-    cands = N.box_candidates(targets, reg)
-    return cands.groupBy("asset_id").agg(
-        F.first("n150").cast("bigint").alias("n150"), F.first("n300").cast("bigint").alias("n300"),
-        F.first("radius_m").cast("int").alias("radius_m"))
+    return N.search_radius(targets, reg).select("asset_id", F.col("n_narrow").alias("n150"), F.col("n_wide").alias("n300"), "radius_m")
 
 
 def adaptive_search_radius(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,50 @@ def test_radius_join_equals_brute_force(spark):
     assert got - edge == brute - edge
 
 
+def test_crowded_positions_in_box_searches_equal_brute_force(spark):
+    """Many assets share two positions, others lie scattered around them, and a few far from all."""
+    from gridwatch.operators.neighbors import global_neighbors, search_radius
+    from gridwatch.operators.spatial import box_counts
+    from gridwatch.operators.streets import build_streets
+
+    rnd = random.Random(11)
+    at = [(41.38, 2.17)] * 60 + [(41.3805, 2.1706)] * 40
+    at += [(41.38 + rnd.uniform(-0.004, 0.004), 2.17 + rnd.uniform(-0.005, 0.005)) for _ in range(80)]
+    at += [(41.5, 2.3), (41.5022, 2.3), (41.4978, 2.3), (42.0, 3.0)]
+    assets = [(i + 1, *p) for i, p in enumerate(at)]
+    table = spark.createDataFrame([(*a, False, "Main Road") for a in assets],
+                                  "id long, latitude double, longitude double, is_deleted boolean, street_name string")
+
+    def dist(a, b):
+        la1, lo1, la2, lo2 = map(math.radians, (a[1], a[2], b[1], b[2]))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+        return 2 * 6378137.0 * math.atan2(math.sqrt(h), math.sqrt(1 - h))
+
+    centres = table.select(F.col("id").alias("a"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+    points = table.select(F.col("id").alias("b"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    boxes = {}
+    for radius in (150.0, 300.0):
+        inside = {}
+        for r in box_join(centres, points, radius).select("a", "b").collect():
+            inside.setdefault(r.a, []).append(assets[r.b - 1])
+        counted = box_counts(centres, points, radius).join(centres, ["c_lat", "c_lon"]).collect()
+        assert {r.a: r.n_in_box for r in counted} == {a: len(found) for a, found in inside.items()}
+        boxes[radius] = inside
+    radii, expected = {}, {}
+    for a in assets:
+        used = next((r for r in boxes if len(boxes[r][a[0]]) >= 3), None)
+        radii[a[0]] = used
+        near = sorted((round(dist(a, b), 6), b[0]) for b in boxes[used][a[0]] if dist(a, b) >= 2.0) if used else []
+        if len(near) >= 2:
+            expected[a[0]] = (near[0][1], near[1][1])
+    streets = build_streets(table)
+    targets = table.withColumnRenamed("id", "asset_id")
+    assert {r.asset_id: r.radius_m for r in search_radius(targets, table).collect()} == radii
+    got = {r.asset_id: (r.first_neighbor_id, r.second_neighbor_id) for r in global_neighbors(table, streets).collect()}
+    assert got == expected
+    assert set(radii.values()) == {150.0, 300.0, None}
+
+
 def test_street_neighbors_on_a_long_sparse_street_equal_brute_force(spark):
     """Assets 400 m apart, a pair on one pole (under 2 m), and one asset
     20 km out, all on one street: the widening disc search must give the
