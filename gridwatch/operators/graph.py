@@ -116,7 +116,8 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, src: s
     keys = list(keys or [])
     e = (edges.select(*keys, F.greatest(src, dst).alias("child"), F.least(src, dst).alias("parent"))
          .filter(F.col("child") != F.col("parent")))
-    e = materialize(_spanning_forest(e, forest_edges), "components")
+    # Written out first: edges made by Python code would keep two Python workers busy in each task.
+    e = materialize(e, "components")
     # Neighbours often have close ids, so ranges of ids bring the pieces of a chain together.
     e = materialize(_spanning_forest(e.repartitionByRange(*keys, "parent", "child"), forest_edges), "components")
     for _ in range(max_rounds):
