@@ -22,6 +22,10 @@ NEIGHBOR_COLUMNS = ["street_id", "asset_id", "latitude", "longitude",
 STREET_PROBE_RADIUS_M = 250.0
 STREET_PROBE_GROWTH = 4.0
 
+# Searches on all streets first look in boxes of these half-widths, in metres,
+# so that an asset in a dense town meets only the few around it.
+PROBES_M = (20.0, 75.0)
+
 
 def live(assets: DataFrame) -> DataFrame:
     return assets.filter(~F.coalesce(F.col("is_deleted"), F.lit(False)))
@@ -156,24 +160,45 @@ def search_radius(targets: DataFrame, assets: DataFrame, radius_m: float = C.SEA
     return centres.join(narrow, at).join(wide, at).select("asset_id", "n_narrow", "n_wide", radius.alias("radius_m"))
 
 
-def box_candidates(targets: DataFrame, assets: DataFrame,
-                   radius_m: float = C.SEARCH_RADIUS_M,
-                   wide_radius_m: float = C.WIDE_SEARCH_RADIUS_M,
-                   min_assets: int = C.MIN_ASSETS_PER_SEARCH) -> DataFrame:
-    """Neighbour candidates in the box that each target's search uses: asset_id, cand_id, distance_m.
+def _position_leaders(points: DataFrame) -> DataFrame:
+    """The lowest ids at each position: cand_id, p_lat, p_lon and _n.
 
-    One grid join on the wide box; the narrow box is a sub-box of it.  Assets at one position are equally
-    far, so its lowest ids stand for all of them: as many as an asset has neighbours, and one in case the
-    target itself is there.  The first carries the number of assets at the position.
+    Assets at one position are equally far, so these stand for all of them: as many as an asset has neighbours,
+    and one in case the target itself is there.  The first carries the number of assets at the position.
     """
-    centres = targets.select("asset_id", F.col("latitude").alias("c_lat"),
-                             F.col("longitude").alias("c_lon"))
-    points, at = candidates(assets), ["p_lat", "p_lon"]
+    at = ["p_lat", "p_lon"]
     lowest = (points.withColumn("_rank", F.row_number().over(Window.partitionBy(*at).orderBy("cand_id")))
               .filter(F.col("_rank") <= C.NEIGHBORS_PER_ASSET + 1))
     counted = lowest.join(points.groupBy(*at).agg(F.count(F.lit(1)).alias("_n")), at)
-    counted = counted.withColumn("_n", F.when(F.col("_rank") == 1, F.col("_n")).otherwise(0)).drop("_rank")
-    pairs = box_join(centres, counted, wide_radius_m)
+    return counted.withColumn("_n", F.when(F.col("_rank") == 1, F.col("_n")).otherwise(0)).drop("_rank")
+
+
+def _settle_nearby(centres: DataFrame, leaders: DataFrame, min_distance_m: float) -> tuple[DataFrame, DataFrame]:
+    """Neighbour pairs found close by, and the ``centres`` that need a wider search.
+
+    A centre is settled by a small box when its second neighbour is clearly nearer than the border.  Boxes
+    narrow towards the poles and end at the antimeridian, so centres there are left to the wider search.
+    """
+    plain = (F.abs("c_lat") < 89.0) & (F.abs("c_lon") < 179.0)
+    found = None
+    for radius in PROBES_M:
+        pairs = box_join(centres, leaders, radius).withColumn("distance_m", haversine_m("c_lat", "c_lon", "p_lat", "p_lon"))
+        near = nearest_two(_usable(pairs, min_distance_m))
+        settled = F.coalesce(plain & (F.col("distance_to_second_neighbor") < F.lit(0.9 * radius)), F.lit(False))
+        step = materialize(centres.join(near, "asset_id", "left").withColumn("_settled", settled), "neighbor-search")
+        rows = step.filter("_settled").select(*near.columns)
+        found = rows if found is None else found.unionByName(rows)
+        centres = step.filter(~F.col("_settled")).select("asset_id", "c_lat", "c_lon")
+    return found, centres
+
+
+def box_candidates(centres: DataFrame, leaders: DataFrame, radius_m: float = C.SEARCH_RADIUS_M,
+                   wide_radius_m: float = C.WIDE_SEARCH_RADIUS_M, min_assets: int = C.MIN_ASSETS_PER_SEARCH) -> DataFrame:
+    """Neighbour candidates in the box that each centre's search uses: asset_id, cand_id, distance_m.
+
+    One grid join on the wide box; the narrow box is a sub-box of it.  The lowest ids at a position stand for all there.
+    """
+    pairs = box_join(centres, leaders, wide_radius_m)
     narrow = search_box(F.col("c_lat"), F.col("c_lon"), radius_m)
     in_narrow = (F.col("p_lat").between(narrow["min_latitude"], narrow["max_latitude"])
                  & F.col("p_lon").between(narrow["min_longitude"], narrow["max_longitude"]))
@@ -190,11 +215,17 @@ def global_neighbors(assets: DataFrame, streets: DataFrame,
                      min_distance_m: float = C.MIN_NEIGHBOR_DISTANCE_M) -> DataFrame:
     """Two nearest live assets within each target's adaptive search box, any
     street.  Targets are live assets with a street (optionally only those in
-    ``targets``); candidates are all live assets."""
+    ``targets``); candidates are all live assets.
+
+    Two neighbours and the target itself are enough assets for the narrow box, so those found close by are final.
+    """
     tgt = global_targets(assets, streets)
     if targets is not None:
         tgt = tgt.join(targets.select("asset_id"), "asset_id", "left_semi")
-    near = nearest_two(_usable(box_candidates(tgt, assets), min_distance_m))
+    leaders = materialize(_position_leaders(candidates(assets)), "neighbor-candidates")
+    centres = tgt.select("asset_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+    near, rest = _settle_nearby(centres, leaders, min_distance_m)
+    near = near.unionByName(nearest_two(_usable(box_candidates(rest, leaders), min_distance_m)))
     return (near.join(tgt, "asset_id").select(*NEIGHBOR_COLUMNS))
 
 
@@ -205,8 +236,10 @@ def radius_neighbors(assets: DataFrame, radius_m: float = C.WIDE_SEARCH_RADIUS_M
     lv = live(assets)
     centres = lv.filter(F.col("street_name") != "").select(
         F.col("id").alias("asset_id"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
-    pairs = radius_join(centres, candidates(assets), radius_m)
-    return nearest_two(_usable(pairs, min_distance_m))
+    leaders = materialize(_position_leaders(candidates(assets)), "neighbor-candidates")
+    near, rest = _settle_nearby(centres, leaders, min_distance_m)
+    near = near.filter(F.col("distance_to_second_neighbor") <= F.lit(radius_m))
+    return near.unionByName(nearest_two(_usable(radius_join(rest, leaders, radius_m), min_distance_m)))
 
 
 def with_scope(street: DataFrame, everywhere: DataFrame) -> DataFrame:
