@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,30 +92,50 @@ def box_join(centres: DataFrame, points: DataFrame, radius_m: float,
     return joined.filter(inside).drop("_cell_lat", "_cell_lon")
 
 
+def _counts_in_boxes(boxes: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
+    """Weight of the points inside every box, without comparing boxes and points one by one.
+
+    The points are ranked by longitude and kept in order of latitude.  Their ranks are sorted bit by bit,
+    highest first; at each bit the points that fall below a border are counted from running sums.
+    """
+    points = points.sort_values("p_lat")
+    lon, weight = points["p_lon"].to_numpy(), points["_n"].to_numpy()
+    by_lon = np.argsort(lon, kind="stable")
+    rank = np.empty(len(lon), np.int64)
+    rank[by_lon] = np.arange(len(lon))
+    first = np.searchsorted(points["p_lat"], boxes["min_latitude"], "left")
+    last = np.searchsorted(points["p_lat"], boxes["max_latitude"], "right")
+    border = np.concatenate([np.searchsorted(lon[by_lon], boxes["min_longitude"], "left"),
+                             np.searchsorted(lon[by_lon], boxes["max_longitude"], "right")])
+    first, last, below = np.tile(first, 2), np.tile(last, 2), np.zeros(len(border), np.int64)
+    for bit in reversed(range(len(lon).bit_length())):
+        low = rank >> bit & 1 == 0
+        n_low, sum_low = (np.concatenate([[0], np.cumsum(v)]) for v in (low, np.where(low, weight, 0)))
+        high_side = border >> bit & 1 == 1
+        below += np.where(high_side, sum_low[last] - sum_low[first], 0)
+        first, last = (np.where(high_side, n_low[-1] + i - n_low[i], n_low[i]) for i in (first, last))
+        order = np.argsort(~low, kind="stable")
+        rank, weight = rank[order], weight[order]
+    west, east = np.split(below, 2)
+    return boxes[["c_lat", "c_lon"]].assign(n_in_box=east - west)
+
+
 def box_counts(centres: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     """Count the points in the box around every position of ``centres``: (c_lat, c_lon, n_in_box).
 
-    Points are counted per position first.  A grid cell wholly inside a box adds its total; only cells
-    that a border crosses are compared position by position.  Crowded places form no pairs.
+    Points are counted per position first.  The map is cut into tiles a few boxes wide, each counted in one
+    task; a box that crosses the border of a tile is counted in both.  No pairs are formed, however dense the map.
     """
-    cell = cell_size_deg(radius_m) / 4
+    tile = 4 * cell_size_deg(radius_m)
     box = search_box(F.col("c_lat"), F.col("c_lon"), radius_m)
     c = centres.select("c_lat", "c_lon").distinct().select("*", *[v.alias(k) for k, v in box.items()])
-
-    def within(axis: str, cell_col: str) -> Column:
-        return (F.col(cell_col) > _cell(F.col(f"min_{axis}"), cell)) & (F.col(cell_col) < _cell(F.col(f"max_{axis}"), cell))
-
-    c = (_explode_cells(c, {k: F.col(k) for k in box}, cell)
-         .withColumn("_whole", within("latitude", "_cell_lat") & within("longitude", "_cell_lon")))
-    cells = ["_cell_lat", "_cell_lon"]
+    c = _explode_cells(c, {k: F.col(k) for k in box}, tile)
     at = (points.groupBy("p_lat", "p_lon").agg(F.count(F.lit(1)).alias("_n"))
-          .select("*", _cell(F.col("p_lat"), cell).alias(cells[0]), _cell(F.col("p_lon"), cell).alias(cells[1])))
-    whole = at.groupBy(*cells).agg(F.sum("_n").alias("_n")).withColumn("_whole", F.lit(True))
-    counted = at.withColumn("_whole", F.lit(False)).unionByName(whole, allowMissingColumns=True)
-    inside = (F.col("p_lat").between(F.col("min_latitude"), F.col("max_latitude"))
-              & F.col("p_lon").between(F.col("min_longitude"), F.col("max_longitude")))
-    return (c.join(counted, [*cells, "_whole"]).filter(F.col("_whole") | inside)
-            .groupBy("c_lat", "c_lon").agg(F.sum("_n").alias("n_in_box")))
+          .select("*", _cell(F.col("p_lat"), tile).alias("_cell_lat"), _cell(F.col("p_lon"), tile).alias("_cell_lon")))
+    cells = ["_cell_lat", "_cell_lon"]
+    counted = c.groupBy(*cells).cogroup(at.groupBy(*cells)).applyInPandas(
+        _counts_in_boxes, "c_lat double, c_lon double, n_in_box long")
+    return counted.groupBy("c_lat", "c_lon").agg(F.sum("n_in_box").alias("n_in_box")).filter(F.col("n_in_box") > 0)
 
 
 def radius_join(centres: DataFrame, points: DataFrame, radius_m: float,

@@ -107,6 +107,43 @@ def test_crowded_positions_in_box_searches_equal_brute_force(spark):
     assert set(radii.values()) == {150.0, 300.0, None}
 
 
+def _dense_block(spark):
+    """A block with assets about 8 m apart, and three assets 140 m apart outside it."""
+    rnd = random.Random(5)
+    at = [(41.38 + i * 7e-5 + rnd.uniform(0, 1e-5), 2.17 + j * 9e-5) for i in range(25) for j in range(25)]
+    at += [(41.39, 2.19), (41.39126, 2.19), (41.39, 2.19168)]
+    rows = [(i + 1, *p, False, "Main Road") for i, p in enumerate(at)]
+    return rows, spark.createDataFrame(rows, "id long, latitude double, longitude double, is_deleted boolean, street_name string")
+
+
+def test_dense_places_are_settled_by_small_boxes(spark):
+    from gridwatch.operators import neighbors as N
+
+    rows, table = _dense_block(spark)
+    got = {r.asset_id: (r.first_neighbor_id, r.second_neighbor_id) for r in N.radius_neighbors(table, 300.0).collect()}
+    distance = haversine_m("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    pairs = table.alias("a").crossJoin(table.alias("b")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance.alias("d"))
+    near = {}
+    for r in pairs.filter("a != b and d >= 2 and d <= 300").collect():
+        near.setdefault(r.a, []).append((round(r.d, 6), r.b))
+    assert got == {a: tuple(b for _, b in sorted(found)[:2]) for a, found in near.items()}
+    centres = table.select(F.col("id").alias("asset_id"), F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+    _, rest = N._settle_nearby(centres, N._position_leaders(N.candidates(table)), 2.0)
+    assert {r.asset_id for r in rest.collect()} == {r[0] for r in rows[-3:]}
+
+
+def test_box_counts_form_no_pairs(spark):
+    from gridwatch.operators.spatial import box_counts
+
+    _, table = _dense_block(spark)
+    centres = table.select(F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+    points = table.select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    counted = box_counts(centres, points, 150.0)
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    pairs = box_join(centres, points, 150.0).groupBy("c_lat", "c_lon").count()
+    assert set(map(tuple, counted.collect())) == set(map(tuple, pairs.collect()))
+
+
 def test_street_neighbors_on_a_long_sparse_street_equal_brute_force(spark):
     """Assets 400 m apart, a pair on one pole (under 2 m), and one asset
     20 km out, all on one street: the widening disc search must give the
