@@ -144,7 +144,7 @@ def within_reach(edges: DataFrame, reach: int) -> DataFrame:
     return near
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, reach: int = 8, max_rounds: int = 100_000) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame, reach: int = 2, max_rounds: int = 100_000) -> DataFrame:
     """Multi-source breadth-first search on an undirected graph.
 
     ``sources`` has one column ``node``.  Returns (node, hops, nearest_source) for every node
@@ -155,7 +155,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, reach: int = 8, max_ro
     of the round before, because every shortest path to a farther node crosses that level.
     Those steps can only lead back to that round or to the level it started from,
     so nothing else has to be excluded, and never the whole reached set.
-    ``reach`` suits networks of small degree; take 1 for graphs with hubs.
+    The pairs within ``reach`` grow with its square or faster, so it is small; take 1 for graphs with hubs.
     """
     spark = edges.sparkSession
     near = within_reach(edges, reach)

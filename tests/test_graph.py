@@ -61,6 +61,19 @@ def test_nearest_sources_equals_python_bfs(spark):
     assert got == expected
 
 
+def test_search_keeps_few_pairs_of_each_node(spark, monkeypatch):
+    """On a square grid a node has 12 others within two steps, however large the grid."""
+    from gridwatch.operators import graph
+
+    written, within_reach = [], graph.within_reach
+    monkeypatch.setattr(graph, "within_reach", lambda *a: written.append(within_reach(*a)) or written[-1])
+    side = 15
+    edges = [(i, i + 1) for i in range(side * side) if i % side < side - 1] + [(i, i + side) for i in range(side * (side - 1))]
+    found = nearest_sources(spark.createDataFrame(edges, "src long, dst long"), spark.createDataFrame([(0,)], "node long"))
+    assert {r.node: r.hops for r in found.collect()} == {i: i // side + i % side for i in range(side * side)}
+    assert written[0].count() <= 12 * side * side
+
+
 def test_number_in_order_is_dense_and_ordered(spark):
     names = [f"street {i:04d}" for i in range(500)]
     df = spark.createDataFrame([(n,) for n in reversed(names)], "name string")
