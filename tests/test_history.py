@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from math import asin, cos, radians, sin, sqrt
 
+import pandas as pd
 import pytest
 
 from gridwatch.plans import assets, history, network, service, state
@@ -97,6 +98,14 @@ def test_groups_of_every_day(spark, small_dir, rows):
     assert sorted(map(tuple, history.daily_open_groups(spark, small_dir).collect())) == sorted(expected)
 
 
+def test_days_of_a_block_have_groups_of_their_own():
+    """A chain of four assets whose middle edge stands on day 1 only, and the same assets under another key."""
+    rows = [("A", 2, 1, 2, 0b11), ("A", 2, 2, 3, 0b10), ("A", 2, 3, 4, 0b11), ("B", 2, 1, 2, 0b10)]
+    found = history._group_sizes_by_day(pd.DataFrame(rows, columns=["error_key", "block", "src", "dst", "days"]))
+    day = 2 * history.DAYS_PER_BLOCK
+    assert sorted(found.itertuples(index=False, name=None)) == [("A", day, 2), ("A", day, 2), ("A", day + 1, 4), ("B", day + 1, 2)]
+
+
 def test_addresses_without_a_working_asset(spark, small_dir, rows):
     since = defaultdict(list)
     for f in rows.faults:
@@ -146,6 +155,19 @@ def test_faults_that_follow_others(spark, small_dir, rows):
     assert all(r.share == pytest.approx(r.n_followups / total[k[2]]) for k, r in got.items())
 
 
+def test_faults_meet_only_reports_of_the_days_before(spark, small_dir, monkeypatch):
+    taken, running_total = [], service.running_total
+    monkeypatch.setattr(service, "running_total", lambda df, *a, **k: taken.append(df) or running_total(df, *a, **k))
+    service.fault_followups(spark, small_dir)
+    reports, asked, day = defaultdict(set), [], 86_400_000_000
+    for r in taken[0].collect():
+        if r.id is None:
+            reports[r.place, r.asset_id, r.first_key].add(r.t // day)
+        else:
+            asked.append(((r.place, r.asset_id, r.first_key), r.t // day))
+    assert asked and all(reports[place] & {d, d - 1} for place, d in asked)
+
+
 def test_addresses_from_replies_then_gazetteer(spark, small_dir, rows):
     parsed = {r.reply_id: r for r in assets.geocode_reply_addresses(spark, small_dir).collect()}
     replies = defaultdict(list)
