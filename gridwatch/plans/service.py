@@ -78,7 +78,7 @@ def monthly_downtime(spark: SparkSession, data_dir: str, year: int = 2026, month
 def fault_followups(spark: SparkSession, data_dir: str, within_hours: int = 24) -> DataFrame:
     """How often a fault of one key follows one of another key on the same asset or a neighbour.
 
-    For each fault and each key seen at that place, only the latest earlier report matters, so
+    For each fault and each key seen at that place in time, only the latest earlier report matters, so
     no pairs of faults are formed.
     """
     faults = materialize(upserted_faults(spark, data_dir).filter(F.col("error_key").isNotNull() & F.col("asset_id").isNotNull())
@@ -90,7 +90,10 @@ def fault_followups(spark: SparkSession, data_dir: str, within_hours: int = 24)
     earlier = materialize(reports.withColumn("place", F.lit("same"))
                           .unionByName(nearby.distinct().withColumn("place", F.lit("neighbor"))), "followups")
     place = ["place", "asset_id", "first_key"]
-    asked = faults.withColumnRenamed("error_key", "next_key").join(earlier.select(place).distinct(), "asset_id")
+    # A report matters on its own day and as many days after it as the time span reaches.
+    days = F.sequence(F.expr(_DAY), F.expr(_DAY) + F.lit(-(-within_hours // 24)))
+    recent = earlier.select(*place, F.explode(days).alias("day")).distinct()
+    asked = faults.withColumnRenamed("error_key", "next_key").withColumn("day", F.expr(_DAY)).join(recent, ["asset_id", "day"]).drop("day")
     # At one instant faults come before reports, so that they see only what is strictly earlier.
     both = materialize(asked.unionByName(earlier.withColumn("reported", F.col("t")), allowMissingColumns=True), "followups")
     both = running_total(both, place, ["t", F.col("reported").isNotNull()], {"latest": "reported"}, F.expr(_DAY), how="max")
