@@ -10,22 +10,15 @@ keeps its row.  The result equals a full rebuild on the new assets.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch import config as C
-from gridwatch.functions.geo import lat_half_width_deg
 from gridwatch.operators import neighbors as N
-from gridwatch.operators.spatial import cell_size_deg, search_box
+from gridwatch.operators.spatial import box_counts
 from gridwatch.operators.streets import street_key
 
 
-def _cell(c, cell):
-    return F.floor(c / F.lit(cell)).cast("bigint")
-
-
 def _positions(assets: DataFrame, ids: DataFrame) -> DataFrame:
     return (N.live(assets).join(ids, "id", "left_semi")
             .select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon")))
@@ -34,26 +27,9 @@ def _positions(assets: DataFrame, ids: DataFrame) -> DataFrame:
 def affected_targets(after: DataFrame, streets: DataFrame, changed_positions: DataFrame,
                      radius_m: float = C.WIDE_SEARCH_RADIUS_M) -> DataFrame:
     """Global-search targets (in ``after``) whose wide box holds a changed position."""
-    cell = cell_size_deg(radius_m)
-    dlat = lat_half_width_deg(radius_m)
-    # A target's box is at most this wide in longitude over the latitude band
-    # it can have and still reach the point.
-    far_lat = F.least(F.abs(F.col("p_lat")) + F.lit(dlat), F.lit(89.999999))
-    dlon = F.degrees(F.lit(2.0) * F.asin(F.least(
-        F.lit(1.0), F.lit(math.sin(radius_m / (2 * C.EARTH_RADIUS_M))) / F.cos(F.radians(far_lat)))))
-    pts = (changed_positions
-           .withColumn("_cell_lat", F.explode(F.sequence(_cell(F.col("p_lat") - F.lit(dlat), cell),
-                                                         _cell(F.col("p_lat") + F.lit(dlat), cell))))
-           .withColumn("_cell_lon", F.explode(F.sequence(_cell(F.greatest(F.col("p_lon") - dlon, F.lit(-180.0)), cell),
-                                                         _cell(F.least(F.col("p_lon") + dlon, F.lit(180.0)), cell)))))
     targets = N.global_targets(after, streets).select(
         "asset_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
-    targets = targets.withColumn("_cell_lat", _cell(F.col("c_lat"), cell)) \
-                     .withColumn("_cell_lon", _cell(F.col("c_lon"), cell))
-    box = search_box(F.col("c_lat"), F.col("c_lon"), radius_m)
-    inside = (F.col("p_lat").between(box["min_latitude"], box["max_latitude"])
-              & F.col("p_lon").between(box["min_longitude"], box["max_longitude"]))
-    return targets.join(pts, ["_cell_lat", "_cell_lon"]).filter(inside).select("asset_id").distinct()
+    return targets.join(box_counts(targets, changed_positions, radius_m), ["c_lat", "c_lon"]).select("asset_id")
 
 
 def refresh_topology(before: DataFrame, after: DataFrame, changed_ids: DataFrame, streets: DataFrame,

@@ -144,6 +144,19 @@ def test_box_counts_form_no_pairs(spark):
     assert set(map(tuple, counted.collect())) == set(map(tuple, pairs.collect()))
 
 
+def test_assets_near_changes_are_found_without_pairs(spark):
+    from gridwatch.operators.maintenance import affected_targets
+    from gridwatch.operators.streets import build_streets
+
+    _, table = _dense_block(spark)
+    moved = table.filter("id <= 30 or id = 626").select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    found = affected_targets(table, build_streets(table), moved, 100.0)
+    assert "CoGroup" in found._jdf.queryExecution().optimizedPlan().toString()
+    centres = table.select("id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
+    near = {r.id for r in box_join(centres, moved, 100.0).collect()}
+    assert sorted(r.asset_id for r in found.collect()) == sorted(near) and len(near) < 628
+
+
 def test_street_neighbors_on_a_long_sparse_street_equal_brute_force(spark):
     """Assets 400 m apart, a pair on one pole (under 2 m), and one asset
     20 km out, all on one street: the widening disc search must give the
