@@ -35,20 +35,18 @@ def asset_stream(spark: SparkSession, feed: str | DataFrame, store_root: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.last_batch_id():
             return
-        msgs = store.unseen(batch, "seen").persist()
-        valid = feeds.parse_asset_feed(msgs).persist()
+        msgs = store.unseen(feeds.check_asset_feed(batch), "seen").persist()
+        valid = feeds.accepted(msgs)
         brought = streets_of_records(valid, gazetteer)
         earlier = store.snapshot("feed_streets")
         if earlier is not None:
             brought = earlier.unionByName(brought).groupBy("street_name").agg(F.min("first_seq").alias("first_seq"))
         snaps = {"feed_streets": store.write("feed_streets", brought, batch_id)}
         brought = spark.read.parquet(snaps["feed_streets"])
-        records = valid
         raw = store.snapshot("raw_assets")
         if raw is not None:  # a late message does not undo a later one
             valid = (valid.join(raw.select("id", F.col("seq").alias("_set_by")), "id", "left")
                      .filter(F.col("seq") > F.coalesce("_set_by", F.lit(-1))).drop("_set_by"))
-        valid = valid.persist()
         assets = store.snapshot("assets", ASSET_REGISTRY)
         if assets is None:
             assets = registry
@@ -73,12 +71,10 @@ def asset_stream(spark: SparkSession, feed: str | DataFrame, store_root: str, ch
         local, glob = refresh_topology(assets, after, winners.select("id"), numbered, local, glob)
         snaps["street_neighbors"] = store.write("street_neighbors", local, batch_id)
         snaps["global_neighbors"] = store.write("global_neighbors", glob, batch_id)
-        logs = {"rejects": store.write("rejects", feeds.asset_feed_rejects(msgs), batch_id),
+        logs = {"rejects": store.write("rejects", feeds.rejected(msgs), batch_id),
                 "seen": store.write("seen", msgs.select("seq"), batch_id)}
         store.commit(batch_id, snaps, logs)
         winners.unpersist()
-        valid.unpersist()
-        records.unpersist()
         msgs.unpersist()
         if after_batch:
             after_batch(store)

@@ -11,6 +11,7 @@ from gridwatch.plans.lifecycle import network
 from gridwatch.sources.tables import table_path
 from gridwatch.streaming import faults as S
 from gridwatch.streaming.feeds import copy_feed
+from gridwatch.streaming.store import BatchStore
 
 
 def _land(spark, data_dir, name, parts):
@@ -95,3 +96,15 @@ def test_streams_keep_messages_that_land_out_of_order(spark, small_dir, scratch_
     assert sorted(by_key.snapshot("open_by_key").collect()) == sorted(expected.collect())
     whole = S.hourly_opens_stream(spark, table_path(small_dir, "fault_feed"), f"{scratch_dir}/w", f"{scratch_dir}/wc", registry)
     assert sorted(opened.snapshot("hourly_adds").collect()) == sorted(whole.snapshot("hourly_adds").collect())
+
+
+def test_fault_batch_holds_the_text_of_rejects_only(spark, small_dir, scratch_dir):
+    # Messages made up for this test.
+    rows = [(1, "7", "7,LAMP_FAILURE,t,2026-01-01 00:18:00,1000001,,1,telemetry,"), (2, "8", "8,cut off")]
+    feed = spark.createDataFrame(rows, "seq long, msg_key string, value string").withColumn(
+        "arrived_at", F.lit("2026-01-01 00:20:00").cast("timestamp_ntz"))
+    batch = S.FaultBatch(BatchStore(spark, f"{scratch_dir}/store"), feed, table(spark, small_dir, "fault_registry"))
+    assert {r.seq: r.value for r in batch.messages.collect()} == {1: None, 2: "8,cut off"}
+    assert [(r.id, r.asset_id) for r in batch.newer.collect()] == [(7, 1000001)]
+    assert [(r.seq, r.reason) for r in batch.rejects.collect()] == [(2, "field_count")]
+    batch.release()
