@@ -80,12 +80,12 @@ def box_join(centres: DataFrame, points: DataFrame, radius_m: float,
     """
     cell = cell_deg or cell_size_deg(radius_m)
     box = (disc_box if disc else search_box)(F.col("c_lat"), F.col("c_lon"), radius_m)
-    c = centres.select("*", *[v.alias(k) for k, v in box.items()])
-    c = _explode_cells(c, {k: F.col(k) for k in box}, cell, wrap=disc)
+    c = _explode_cells(centres, box, cell, wrap=disc)
     p = points.withColumn("_cell_lat", _cell(F.col("p_lat"), cell)) \
               .withColumn("_cell_lon", _cell(F.col("p_lon"), cell))
     keys = ["_cell_lat", "_cell_lon"] + list(on or [])
-    joined = c.join(p, keys, "inner")
+    # The bounds follow from the centre, so they are made after the join and not shuffled with every cell.
+    joined = c.join(p, keys, "inner").withColumns(box)
     inside = F.col("p_lat").between(F.col("min_latitude"), F.col("max_latitude"))
     if not disc:
         inside = inside & F.col("p_lon").between(F.col("min_longitude"), F.col("max_longitude"))

@@ -46,6 +46,14 @@ def test_box_join_equals_brute_force(spark, radius):
     assert got == brute
 
 
+def test_box_join_does_not_carry_bounds_into_the_join(spark):
+    at = spark.createDataFrame([(39.0, -1.0)], "c_lat double, c_lon double")
+    pairs = box_join(at, at.toDF("p_lat", "p_lon"), 150.0)
+    assert pairs.first().min_latitude < 39.0
+    below = pairs._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)[1]
+    assert "AS min_latitude" not in below
+
+
 def test_radius_join_equals_brute_force(spark):
     pts = _points(11, 300)
     df = spark.createDataFrame(pts, "id long, lat double, lon double")
