@@ -37,7 +37,7 @@ from gridwatch.operators.cdc import previous_image
 from gridwatch.operators.graph import connected_components
 from gridwatch.operators.groups import fault_edges
 from gridwatch.operators.lifecycle import episode_links
-from gridwatch.operators.numbering import running_total
+from gridwatch.operators.numbering import along_keys
 from gridwatch.session import materialize
 
 SEQ_BLOCK = 1 << 16
@@ -179,10 +179,13 @@ def street_group_members(changes: DataFrame, before: DataFrame, edges: DataFrame
     part, order = ["error_key", "asset_id"], ["seq", "phase", "fault_id"]
     block = F.expr(f"seq div {SEQ_BLOCK}")
     steps = _steps(changes, before, streets_of).withColumn("delta", F.expr("case kind when 'join' then 1 when 'leave' then -1 else 0 end"))
-    steps = running_total(materialize(steps, "street-steps"), part, order, {"n_open": "delta", "n_lingers": "lingers"}, block)
-    starts = ((F.col("delta") > 0) & (F.col("n_open") == 1) & (F.col("n_lingers") == 0)).cast("int")
-    steps = running_total(materialize(steps.withColumn("starts", starts), "street-steps"), part, order, {"ep": "starts"}, block)
-    steps = materialize(steps, "street-steps")
+
+    def number(rows: DataFrame, total) -> DataFrame:
+        rows = total(rows, {"n_open": "delta", "n_lingers": "lingers"})
+        starts = ((F.col("delta") > 0) & (F.col("n_open") == 1) & (F.col("n_lingers") == 0)).cast("int")
+        return total(rows.withColumn("starts", starts), {"ep": "starts"})
+
+    steps = materialize(along_keys(materialize(steps, "street-steps"), part, order, block, number), "street-steps")
 
     at = F.struct("seq", "phase")
     never = F.struct(F.lit(_LAST).alias("seq"), F.lit(3).alias("phase"))

@@ -4,7 +4,7 @@ from collections import deque
 from pyspark.sql import functions as F
 
 from gridwatch.operators.graph import connected_components, nearest_sources
-from gridwatch.operators.numbering import number_in_order, previous_value, running_total
+from gridwatch.operators.numbering import along_keys, number_in_order, previous_value, running_total
 
 
 def test_components_of_long_chain_and_cycles(spark):
@@ -102,3 +102,26 @@ def test_blocked_running_totals_equal_plain_python(spark):
             expected[(k, t)] = (total, top, prev)
             prev = t
     assert got == expected
+
+
+def test_only_hot_keys_are_cut_into_blocks(spark):
+    """Two chained totals; the window over the blocks of a key sees the hot key alone."""
+    rnd = random.Random(11)
+    rows = [(k, t, rnd.choice((-1, 1))) for k, n in (("hot", 300), ("cold", 40), (None, 5)) for t in range(n)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    seen = []
+
+    def chained(rows, total):
+        seen.append({r.k for r in rows.select("k").distinct().collect()})
+        return total(total(rows, {"s": "v"}), {"s2": "s"})
+
+    got = {(r.k, r.t): (r.s, r.s2) for r in along_keys(df, ["k"], ["t"], F.expr("t div 3"), chained, most_rows=100).collect()}
+    assert seen == [{"cold"}, {"hot"}]
+    expected = {}
+    for key in ("hot", "cold"):
+        s = s2 = 0
+        for _, t, v in (r for r in rows if r[0] == key):
+            s += v
+            s2 += s
+            expected[key, t] = (s, s2)
+    assert got == expected
