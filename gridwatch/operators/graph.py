@@ -3,7 +3,10 @@
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al. ("Connected Components in MapReduce and Beyond", SoCC 2014).
 Before the first round every task shrinks its own edges to a spanning forest,
-so that long chains are mostly gone and small graphs need no round.  Every round is a handful of joins and partial aggregates; the edge set is
+so that long chains are mostly gone.  Most components then lie within one task, and
+only nodes that several tasks have seen still need work.  If their edges are no more
+than a task holds at a time, one such step finishes them and there is no round.
+Every round is a handful of joins and partial aggregates; the edge set is
 written to the shared checkpoint folder after each round so the lineage
 stays short, and the loop ends when the edges form stars around each
 component's smallest node.  Nothing is collected on the driver except the
@@ -105,6 +108,26 @@ def _spanning_forest(edges: DataFrame, most_edges: int) -> DataFrame:
     return edges.mapInArrow(shrink, edges.schema)
 
 
+def _cut_leaves(e: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The edges whose child has no other edge, and all others, each once."""
+    ends = (e.select(*keys, F.col("child").alias("node"), "parent")
+            .unionByName(e.select(*keys, F.col("parent").alias("node"), F.lit(None).alias("parent"))))
+    nodes = materialize(ends.groupBy(*keys, "node").agg(F.count(F.lit(1)).alias("n"), F.collect_set("parent").alias("parents")), "components")
+    edges = nodes.select(*keys, F.col("node").alias("child"), F.explode("parents").alias("parent"), "n")
+    return edges.filter("n = 1").drop("n"), edges.filter("n > 1").drop("n")
+
+
+def _stars(e: DataFrame, keys: list[str], max_rounds: int, forest_edges: int) -> DataFrame:
+    """One edge from every node to the smallest one of its component."""
+    if e.count() <= forest_edges:
+        return materialize(_spanning_forest(e.coalesce(1), forest_edges), "components")
+    for _ in range(max_rounds):
+        if _is_star_forest(e, keys):
+            return e
+        e = materialize(_small_star(_large_star(e, keys), keys), "components")
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
 def connected_components(edges: DataFrame, keys: list[str] | None = None, src: str = "src",
                          dst: str = "dst", max_rounds: int = MAX_ROUNDS, forest_edges: int = FOREST_EDGES) -> DataFrame:
     """Label every node that has an edge with the smallest node of its component.
@@ -118,14 +141,17 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, src: s
          .filter(F.col("child") != F.col("parent")))
     # Written out first: edges made by Python code would keep two Python workers busy in each task.
     e = materialize(e, "components")
-    # Neighbours often have close ids, so ranges of ids bring the pieces of a chain together.
-    e = materialize(_spanning_forest(e.repartitionByRange(*keys, "parent", "child"), forest_edges), "components")
-    for _ in range(max_rounds):
-        if _is_star_forest(e, keys):
-            break
-        e = materialize(_small_star(_large_star(e, keys), keys), "components")
+    if e.count() <= forest_edges:
+        e = _stars(e, keys, max_rounds, forest_edges)
     else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        # Neighbours often have close ids, so ranges of ids bring the pieces of a chain together.
+        e = materialize(_spanning_forest(e.repartitionByRange(*keys, "parent", "child"), forest_edges), "components")
+        leaves, rest = _cut_leaves(e, keys)
+        stars = _stars(materialize(rest, "components"), keys, max_rounds, forest_edges)
+        # A leaf is never the smallest node, so it only follows its parent.
+        top = stars.select(*keys, F.col("child").alias("parent"), F.col("parent").alias("top"))
+        leaves = leaves.join(top, [*keys, "parent"], "left").select(*keys, "child", F.coalesce("top", "parent").alias("parent"))
+        e = materialize(stars.unionByName(leaves), "components")
     labelled = e.select(*keys, F.col("child").alias("node"), F.col("parent").alias("component"))
     roots = e.select(*keys, F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
     return labelled.unionByName(roots)

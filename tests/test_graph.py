@@ -34,6 +34,21 @@ def test_components_when_tasks_hold_few_edges(spark):
     assert got == {(k, i): min(ids) for k, ids in chains.items() for i in ids}
 
 
+def test_components_of_small_pieces_need_no_rounds(spark, monkeypatch):
+    """Few nodes are seen by more than one task, and their edges fit one task."""
+    from gridwatch.operators import graph
+
+    rounds, large_star = [], graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda *a: rounds.append(1) or large_star(*a))
+    rows = [(g, i, i + 1) for g in ("a", "b") for i in range(3000) if i % 5 != 4]
+    edges = spark.createDataFrame(rows, "g string, src long, dst long").repartition(8)
+    got = {(r.g, r.node): r.component for r in connected_components(edges, ["g"], forest_edges=1000).collect()}
+    assert got == {(g, i): i - i % 5 for g in ("a", "b") for i in range(3000)}
+    few = spark.createDataFrame([(i, i + 1) for i in range(400)], "src long, dst long").repartition(8)
+    assert {r.component for r in connected_components(few).collect()} == {0}
+    assert not rounds
+
+
 def test_nearest_sources_equals_python_bfs(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(10, 100), (100, 101), (200, 201)]
     sources = [1, 30, 101]
